@@ -15,6 +15,7 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsieve.functions import text as X
 from logsieve.sources.lexicons import Lexicons
@@ -97,7 +98,7 @@ def register_classify(spark: SparkSession, model: DataFrame, lex: Lexicons) -> N
     bias = float(model.select("bias").limit(1).collect()[0].bias)
     shared = spark.sparkContext.broadcast((weights, bias, tuple(lex.stop_words)))
 
-    @F.pandas_udf("float")
+    @F.pandas_udf(T.FloatType())
     def classify(texts: pd.Series) -> pd.Series:
         w, b, stops = shared.value
         rules = PyFeatureRules(stops)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logsieve.functions import text as X
 from logsieve.operators import classifier as nb
 from logsieve.plans.model import lexicons, stored_model
+from logsieve.session import new_run_dir
 from logsieve.sources import tables
 
 TOP_WORDS_K = 100
@@ -83,8 +84,12 @@ def classifier_confusion(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum("weight").cast("bigint").alias("weighted")))
 
 
-def dedupe_error_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct lines of the error training files with where and how often they occur."""
+def dedupe_error_corpus(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Distinct lines of the error training files with where and how often they occur.
+
+    The distinct lines are also written as one text file under ``dest``.
+    """
+    write_error_corpus(spark, folder, dest or new_run_dir(spark, "error-corpus") + "/lines")
     corpus = tables.corpus_lines(spark, folder).filter(F.col("source_file").startswith(nb.ERROR_PREFIX))
     return (corpus.groupBy("message")
             .agg(F.min("source_file").alias("first_file"),

@@ -48,12 +48,10 @@ def resent_events(spark: SparkSession, folder: str) -> DataFrame:
             .select("seq", "first_seq", "copies"))
 
 
-def key_errors_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Key errors from the whole event table at once: no event is late."""
-    events, _ = E.parse_payloads(_raw(spark, folder))
+def detect_key_errors(events: DataFrame, model: DataFrame, lex) -> DataFrame:
+    """Key-error rows from parsed events: window groups above the threshold."""
     groups = E.window_groups(events)
-    scored = E.scored_groups(groups, stored_model(spark, folder), lexicons(spark, folder))
-    return E.key_error_rows(E.kept(scored))
+    return E.key_error_rows(E.kept(E.scored_groups(groups, model, lex)))
 
 
 def write_key_errors(rows: DataFrame, dest: str) -> None:
@@ -61,6 +59,16 @@ def write_key_errors(rows: DataFrame, dest: str) -> None:
     rows.select(*E.KEY_ERROR_COLUMNS).write.mode("append").parquet(dest)
 
 
+def key_errors_batch(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Backfill: key errors from the whole event table at once (no event is late),
+    appended to the key-error table, which is returned."""
+    events, _ = E.parse_payloads(_raw(spark, folder))
+    rows = detect_key_errors(events, stored_model(spark, folder), lexicons(spark, folder))
+    dest = dest or new_run_dir(spark, "key-errors") + "/table"
+    write_key_errors(rows, dest)
+    return spark.read.parquet(dest)
+
+
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events the stream drops as late, with their watermark and lateness."""
     events, _ = E.parse_payloads(_raw(spark, folder))

@@ -14,7 +14,9 @@ from logsieve.functions.sql_functions import register_classify, register_simplif
 from logsieve.operators import classifier as nb
 from logsieve.operators import triage as tri
 from logsieve.plans.model import lexicons, stored_model
+from logsieve.session import new_run_dir
 from logsieve.sources import tables
+from logsieve.sources.events import publish_events
 
 ROOT = X.DEFAULT_LOG_ROOT
 ERROR_RATE_THRESHOLD = 0.75
@@ -94,10 +96,22 @@ def shipped_lines(lines: DataFrame, root: str = ROOT) -> DataFrame:
             .filter(~X.is_dropped_level(F.col("level"))))
 
 
-def ship_build_logs(spark: SparkSession, folder: str, root: str = ROOT) -> DataFrame:
-    """Build-log lines turned into shipped events, stamped with the collection time."""
-    return shipped_lines(_lines(spark, folder), root).withColumn(
+def ship_build_logs(spark: SparkSession, folder: str, root: str = ROOT, dest: str | None = None) -> DataFrame:
+    """Build-log lines turned into shipped events, stamped with the collection time.
+
+    The events are published as JSON objects (one per line) to ``dest`` (a new
+    folder under the checkpoint folder by default), with ``event_time`` written
+    as ``yyyy-MM-dd HH:mm:ss.SSS``; the published rows are returned.
+    """
+    events = shipped_lines(_lines(spark, folder), root).withColumn(
         "event_time", F.date_trunc("millisecond", F.current_timestamp()))
+    dest = dest or new_run_dir(spark, "shipped") + "/events"
+    staged = dest + "_rows"
+    events.write.mode("overwrite").parquet(staged)
+    shipped = spark.read.parquet(staged)
+    publish_events(shipped.withColumn("event_time", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss.SSS")),
+                   dest)
+    return shipped
 
 
 def score_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,11 +145,17 @@ def drop_ignored_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tri.drop_ignored(_findings(spark, folder), lex)
 
 
-def triage_build_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The one line that best explains each build log; NULLs for a clean log."""
+def triage_build_logs(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """The one line that best explains each build log; NULLs for a clean log.
+
+    The root-cause table is written (one row per log file) and returned as read
+    back from storage.
+    """
     model = stored_model(spark, folder)
     lex = lexicons(spark, folder)
-    return tri.root_causes(_lines(spark, folder), model, lex)
+    dest = dest or new_run_dir(spark, "root-causes") + "/table"
+    tri.root_causes(_lines(spark, folder), model, lex).write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest)
 
 
 def error_lines_per_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions import text as X
 from logsieve.functions.durations import clock_number, duration_ms
+from logsieve.session import new_run_dir
 from logsieve.sources import tables
 
 # Default report range: the four weeks from 2026-02-02 to 2026-03-02, UTC.
@@ -45,12 +46,11 @@ def is_defect(result: Column) -> Column:
     return result.isNotNull() & (X.fold(result) != PASS)
 
 
-def load_build_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed tasks table: every row kept, the duration text turned into milliseconds."""
-    t = tables.build_tasks(spark, folder)
-    return t.select("task_id", "testcase", "platform", "compiler", "target", "category", "issue",
-                    "buildresult", "buildstart",
-                    duration_ms(F.col("buildduration")).alias("buildduration_ms"))
+def typed_build_tasks(exported: DataFrame) -> DataFrame:
+    """Every exported row kept, the duration text turned into milliseconds."""
+    return exported.select("task_id", "testcase", "platform", "compiler", "target", "category", "issue",
+                           "buildresult", "buildstart",
+                           duration_ms(F.col("buildduration")).alias("buildduration_ms"))
 
 
 def append_build_tasks(tasks: DataFrame, dest: str) -> None:
@@ -58,6 +58,13 @@ def append_build_tasks(tasks: DataFrame, dest: str) -> None:
     tasks.write.mode("append").parquet(dest)
 
 
+def load_build_tasks(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Load the task export into the typed tasks table (appending) and return the table."""
+    dest = dest or new_run_dir(spark, "tasks") + "/table"
+    append_build_tasks(typed_build_tasks(tables.build_tasks(spark, folder)), dest)
+    return spark.read.parquet(dest)
+
+
 def result_counts(spark: SparkSession, folder: str, start: int = RANGE_START,
                   end: int = RANGE_END) -> DataFrame:
     """Builds per result group in the range, stamped with the query time."""

@@ -49,6 +49,18 @@ def apply_required_conf(spark: SparkSession) -> None:
             pass
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session the jobs can run in: UTC time, AQE, a checkpoint folder."""
+    if getattr(spark, "_logsieve_ready", False):
+        return
+    apply_required_conf(spark)
+    ensure_checkpoint_dir(spark)
+    try:
+        spark._logsieve_ready = True
+    except AttributeError:
+        pass
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing a local one only if unset."""
     path = spark.conf.get("spark.checkpoint.dir", None)

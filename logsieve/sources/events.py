@@ -8,6 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.session import prepare_session
+
 RAW_EVENT_SCHEMA = "seq bigint, payload string"
 
 
@@ -20,12 +22,14 @@ def _stream_path(path: str) -> str:
 
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
+    prepare_session(spark)
     return spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
 
 
 def stream_raw_events(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """(seq, payload) rows as a stream. Files are taken in arrival order; the
     shipper writes them in seq order, which lateness relies on."""
+    prepare_session(spark)
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

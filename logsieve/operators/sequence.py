@@ -1,10 +1,11 @@
 """Order-dependent computations that stay balanced when one group is huge.
 
 A plain ``Window.partitionBy(group).orderBy(...)`` puts every row of a group in
-one task. These helpers range-partition on the ordering instead, so a hot group
-spreads over many tasks: each task computes a local result per group, a small
-table of per-(task, group) totals is prefix-combined, and the offsets are
-joined back.
+one task. These helpers cut the ordering into deterministic buckets instead:
+each bucket is handled by its own task, a small table of per-bucket totals is
+prefix-combined, and the offsets are joined back. Buckets are a pure function
+of the row (never a task's partition id), so every branch of a plan, and every
+retry of a task, assigns a row to the same bucket.
 """
 
 from __future__ import annotations
@@ -12,44 +13,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows per block of an integer ordering (line numbers): bounds one window task.
+ORDER_BLOCK = 1 << 16
 
-def _parts(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def number_within_groups(df: DataFrame, group: str, order: list[str], out: str = "idx",
-                         partitions: int | None = None) -> DataFrame:
-    """Adds ``out``: 0, 1, 2, ... within each group in ``order`` (which must be unique)."""
-    n = _parts(df, partitions)
-    ranged = df.repartitionByRange(n, group, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)) - 1)
-    counts = ranged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", group,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_part", group])
+
+def number_within_groups(df: DataFrame, group: str, order: str, out: str = "idx",
+                         block: int = ORDER_BLOCK) -> DataFrame:
+    """Adds ``out``: 0, 1, 2, ... within each group by the unique integer column ``order``.
+
+    Rows are numbered inside (group, order div block) blocks, each at most
+    ``block`` rows, then shifted by the row counts of the group's earlier blocks.
+    """
+    blk = F.floor(F.col(order) / F.lit(block)).cast("bigint")
+    b = df.withColumn("_blk", blk)
+    local = b.withColumn("_local", F.row_number().over(
+        Window.partitionBy(group, "_blk").orderBy(order)) - 1)
+    counts = b.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, [group, "_blk"])
             .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
-            .drop("_part", "_local", "_offset"))
+            .drop("_blk", "_local", "_offset"))
+
+
+def quantile_buckets(df: DataFrame, order: str, buckets: int, rel_error: float = 0.001) -> list:
+    """Bucket bounds of a numeric column: ``buckets - 1`` approximate quantiles (a bounded list)."""
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    return sorted(set(v for v in df.approxQuantile(order, probs, rel_error) if v is not None))
 
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
                        partitions: int | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` over all rows earlier in ``order`` (NULL for the first).
 
-    Global order over the whole table, computed without a single-task window:
-    local running maxima per range partition plus the maxima of all earlier
-    partitions (a table with one row per partition).
+    Global order over the whole table without a single-task window: rows fall
+    into buckets by quantile bounds of ``order``; each bucket computes its local
+    running maximum, and the maxima of all earlier buckets (one row per bucket)
+    are combined in.
     """
-    n = _parts(df, partitions)
-    ranged = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
-    earlier = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max(value).over(earlier))
-    part_max = ranged.groupBy("_part").agg(F.max(value).alias("_pmax"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = part_max.select("_part", F.max("_pmax").over(before).alias("_prev_parts"))
-    return (local.join(F.broadcast(prefix), "_part")
-            .withColumn(out, F.greatest("_local_max", "_prev_parts"))
-            .drop("_part", "_local_max", "_prev_parts"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = quantile_buckets(df, order, n)
+    if bounds:
+        bucket = F.size(F.filter(F.array(*[F.lit(x) for x in bounds]), lambda x: x <= F.col(order)))
+    else:
+        bucket = F.lit(0)
+    b = df.withColumn("_bucket", bucket.cast("int"))
+    earlier = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.withColumn("_local_max", F.max(value).over(earlier))
+    bucket_max = b.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    # One row per bucket: numbering them needs no partitioning.
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = bucket_max.select("_bucket", F.max("_bmax").over(before).alias("_prev_buckets"))
+    return (local.join(F.broadcast(prefix), "_bucket")
+            .withColumn(out, F.greatest("_local_max", "_prev_buckets"))
+            .drop("_bucket", "_local_max", "_prev_buckets"))

@@ -54,7 +54,7 @@ def root_causes(lines: DataFrame, model: DataFrame, lex: Lexicons) -> DataFrame:
                            .agg(F.max(F.col("preferred").cast("int")).alias("has_preferred")))
     kept = (cands.join(logs_with_preferred, "log_file")
             .filter(F.col("preferred") | (F.col("has_preferred") == 0)))
-    numbered = number_within_groups(kept, "log_file", ["line_no"], out="cand_idx")
+    numbered = number_within_groups(kept, "log_file", "line_no", out="cand_idx")
     score = (F.round(F.col("confidence"), CONFIDENCE_DIGITS)
              - F.lit(CANDIDATE_STEP) * F.col("cand_idx"))
     best = (numbered.withColumn("score", score)

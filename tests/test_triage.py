@@ -56,10 +56,10 @@ def test_confidence_formula(spark):
 
 
 def test_numbering_is_skew_safe_and_exact(spark):
-    # One hot group of 3000 rows plus small groups, numbered across 16 range partitions.
-    rows = [("hot", i) for i in range(3000)] + [(f"g{i % 7}", i) for i in range(200)]
+    # One hot group of 3000 rows spread over many blocks, plus small groups.
+    rows = [("hot", i * 3) for i in range(3000)] + [(f"g{i % 7}", i) for i in range(200)]
     df = spark.createDataFrame(rows, "g string, k int")
-    got = number_within_groups(df, "g", ["k"], partitions=16).collect()
+    got = number_within_groups(df, "g", "k", block=64).collect()
     by = {}
     for r in got:
         by.setdefault(r.g, []).append((r.k, r.idx))

@@ -29,6 +29,7 @@ from __future__ import annotations
 import difflib
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +38,20 @@ MAX_ROUNDS = 10_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """Write a round's state to the checkpoint folder and continue from it.
+
+    The input is persisted first: writing a checkpoint runs a second job over
+    the data, which would otherwise recompute the round's ratio work.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
+def cpu_partitions(spark, per_core: int = 2) -> int:
+    """Partitions for CPU-bound Python work: a few per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism * per_core)
 
 
 def clusters(assigned: DataFrame, text: str = "signature") -> DataFrame:
@@ -48,17 +62,34 @@ def clusters(assigned: DataFrame, text: str = "signature") -> DataFrame:
                  F.sum("n").cast("bigint").alias("n")))
 
 
-LEADER_BLOCK = 128
+LEADER_BLOCK = 256
 
 
-def _ratio_reaches(a: str, b: str, t: float) -> bool:
-    la, lb = len(a), len(b)
+def _reaching_matcher(b: str) -> difflib.SequenceMatcher:
+    """A matcher indexed on ``b`` once, to test many leaders against it."""
+    m = difflib.SequenceMatcher(None)
+    m.set_seq2(b)
+    return m
+
+
+def _reaches(m: difflib.SequenceMatcher, a: str, lb: int, t: float) -> bool:
+    """ratio(a, b) >= t, with ``m`` indexed on b; cheap upper bounds first."""
+    la = len(a)
     if la + lb == 0 or 2.0 * min(la, lb) / (la + lb) < t:
         return False
-    m = difflib.SequenceMatcher(None, a, b)
+    m.set_seq1(a)
     return m.quick_ratio() >= t and m.ratio() >= t
 
 
+def _first_leader(leaders: list[str], b: str, t: float):
+    """The first leader (in the given rank order) whose ratio to b reaches t."""
+    if b is None:
+        return None
+    m = _reaching_matcher(b)
+    lb = len(b)
+    return next((a for a in leaders if a != b and _reaches(m, a, lb, t)), None)
+
+
 def _resolve_block(t: float):
     """Grouped-map function over one rank-ordered block of undecided strings.
 
@@ -68,26 +99,24 @@ def _resolve_block(t: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["neg_n", "s"], kind="mergesort")
         items = list(pdf["s"])
-        lead: list[int] = []
+        lead: list[str] = []
         parents: list = [None] * len(items)
         for i, s in enumerate(items):
-            p = next((items[j] for j in lead if _ratio_reaches(items[j], s, t)), None)
+            p = _first_leader(lead, s, t)
             if p is None:
-                lead.append(i)
+                lead.append(s)
             parents[i] = p
-        lparents: list = [None] * len(items)
-        for pos, i in enumerate(lead):
-            lparents[i] = next((items[j] for j in lead[pos + 1:] if _ratio_reaches(items[j], items[i], t)), None)
-        return pd.DataFrame({"s": items, "parent": parents, "lparent": lparents,
-                             "leader": [p is None for p in parents]})
+        later = {s: lead[k + 1:] for k, s in enumerate(lead)}
+        lparents = [_first_leader(later[s], s, t) if p is None else None for s, p in zip(items, parents)]
+        return pd.DataFrame({"s": items, "neg_n": list(pdf["neg_n"]), "parent": parents,
+                             "lparent": lparents, "leader": [p is None for p in parents]})
     return run
 
 
 def _first_reaching(leaders_in_rank: list[str], t: float):
     @F.pandas_udf(T.StringType())
     def first(col: pd.Series) -> pd.Series:
-        return pd.Series([next((a for a in leaders_in_rank if a != b and _ratio_reaches(a, b, t)), None)
-                          for b in col], dtype="object")
+        return pd.Series([_first_leader(leaders_in_rank, b, t) for b in col], dtype="object")
     return first
 
 
@@ -95,8 +124,12 @@ def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float
                    block: int = LEADER_BLOCK, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(text, n, leader) for every counted string; the same result as the
     sequential absorb-and-restart rule over pairs with ratio >= threshold."""
-    nodes = counts.select(F.col(text).alias("s"), F.col("n").cast("bigint").alias("n")) \
-        .filter(F.col("s").isNotNull())
+    spark = counts.sparkSession
+    # The table is small in bytes but every row costs ratio computations, so it
+    # is spread over all cores explicitly (a fixed count is not coalesced away).
+    nodes = (counts.select(F.col(text).alias("s"), F.col("n").cast("bigint").alias("n"))
+             .filter(F.col("s").isNotNull())
+             .repartition(cpu_partitions(spark), "s"))
     # leader: NULL undecided, True leader, False absorbed (parent set).
     # lparent: for a leader, the earliest later leader that reaches it.
     state = _cut(nodes.select("s", "n", F.lit(None).cast("boolean").alias("leader"),
@@ -106,21 +139,26 @@ def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float
         head = (state.filter(F.col("leader").isNull())
                 .orderBy(F.desc("n"), F.asc("s")).limit(block)
                 .select("s", (-F.col("n")).alias("neg_n")))
-        resolved = _cut(head.withColumn("g", F.lit(0)).groupBy("g").applyInPandas(
-            _resolve_block(threshold), "s string, parent string, lparent string, leader boolean"))
-        if resolved.isEmpty():
+        # One bounded block (at most ``block`` rows) comes back to the driver.
+        block_rows = (head.withColumn("g", F.lit(0)).groupBy("g").applyInPandas(
+            _resolve_block(threshold),
+            "s string, neg_n bigint, parent string, lparent string, leader boolean").collect())
+        if not block_rows:
             break
-        # At most one block of new leaders, in rank order.
-        new_leaders = [r.s for r in resolved.filter("leader").select("s")
-                       .join(nodes, "s").orderBy(F.desc("n"), F.asc("s")).select("s").collect()]
+        new_leaders = [r.s for r in sorted(block_rows, key=lambda r: (r.neg_n, r.s)) if r.leader]
+        resolved = spark.createDataFrame(
+            [(r.s, r.parent, r.lparent, r.leader) for r in block_rows],
+            "s string, parent string, lparent string, leader boolean")
         upd = resolved.select("s", F.col("leader").alias("l2"), F.col("parent").alias("p2"),
                               F.col("lparent").alias("lp2"), F.lit(True).alias("in_block"))
-        state = state.join(upd, "s", "left")
+        # The block is bounded by ``block`` rows: broadcasting it keeps the
+        # state's partitioning, so the ratio pass below runs on every core.
+        state = state.join(F.broadcast(upd), "s", "left")
         reach = _first_reaching(new_leaders, threshold)
         in_block = F.coalesce(F.col("in_block"), F.lit(False))
         undecided = F.col("leader").isNull() & ~in_block
         open_leader = F.coalesce(F.col("leader"), F.lit(False)) & F.col("lparent").isNull() & ~in_block
-        state = state.withColumn("hit", F.when(undecided | open_leader, reach(F.col("s"))))
+        state = state.withColumn("hit", reach(F.when(undecided | open_leader, F.col("s"))))
         state = _cut(state.select(
             "s", "n",
             F.when(in_block, F.col("l2"))

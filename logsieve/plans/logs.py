@@ -114,6 +114,30 @@ def ship_build_logs(spark: SparkSession, folder: str, root: str = ROOT, dest: st
     return shipped
 
 
+def ship_log_stream(spark: SparkSession, lines_path: str, dest: str, checkpoint: str,
+                    root: str = ROOT, available_now: bool = True):
+    """Ship log-line files as a stream: each new file's kept lines become JSON events.
+
+    The file source records the files it has taken in ``checkpoint``, so after
+    a restart only lines of files not shipped before are published. Copies of
+    the same (log_file, line_no) inside one micro-batch are shipped once.
+    """
+    from logsieve.sources.events import publish_events_stream
+    lines = (spark.readStream.schema("log_file string, line_no int, message string").parquet(lines_path))
+    events = shipped_lines(lines, root).withColumn(
+        "event_time", F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss.SSS"))
+
+    def ship(batch: DataFrame, batch_id: int) -> None:
+        out = batch.dropDuplicates(["log_file", "line_no"])
+        # One folder per micro-batch, overwritten on replay: nothing is shipped twice.
+        out.select(F.to_json(F.struct(*out.columns)).alias("value")) \
+            .write.mode("overwrite").text(f"{dest}/batch_id={batch_id}")
+
+    q = events.writeStream.foreachBatch(ship).option("checkpointLocation", checkpoint)
+    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
+    return q.start()
+
+
 def score_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each log line is an error line, and its 32-bit rate."""
     model = stored_model(spark, folder)

@@ -156,3 +156,22 @@ def test_windows_close_on_watermark(spark, tmp_path):
     s.finish()
     starts = sorted(r.window_start_ms - 1769990400000 for r in s.output("groups").collect())
     assert starts == [0, 10_000, 20_000, 20_000, 50_000]
+
+
+def test_log_shipping_resumes_after_restart(spark, tmp_path):
+    from logsieve.plans.logs import ship_log_stream
+    # Made-up log lines in two files; the second arrives after a restart.
+    src = tmp_path / "lines"
+    src.mkdir()
+    a = pd.DataFrame({"log_file": ["/data/ci/logs/1/2/3/ide_build.log"] * 3, "line_no": [0, 1, 2],
+                      "message": ["Aug-15 12:00:00 INFO start", "error: boom", ""]})
+    b = pd.DataFrame({"log_file": ["/data/ci/logs/1/2/3/ide_build.log"] * 2 + ["/data/ci/logs/1/2/3/other.log"],
+                      "line_no": [3, 3, 0], "message": ["Aug-15 12:00:01 WARN slow", "Aug-15 12:00:01 WARN slow", "x"]})
+    a.to_parquet(src / "a.parquet", index=False)
+    dest, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    ship_log_stream(spark, str(src), dest, ckpt).awaitTermination()
+    b.to_parquet(src / "b.parquet", index=False)
+    ship_log_stream(spark, str(src), dest, ckpt).awaitTermination()
+    shipped = [json.loads(r.value) for r in spark.read.text(dest).collect()]
+    assert sorted((e["line_no"], e["message"]) for e in shipped) == [(1, "error: boom"), (3, "Aug-15 12:00:01 WARN slow")]
+    assert all(len(e["event_time"]) == 23 for e in shipped)

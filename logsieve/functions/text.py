@@ -171,17 +171,34 @@ def feature_text(message: Column) -> Column:
     return brief(F.lower(message))
 
 
-def features(message: Column, stop_words: Iterable[str]) -> tuple[Column, Column]:
-    """(features, n_tokens): distinct tokens plus the error(s) and length markers, sorted."""
-    t = feature_text(message)
-    k = tokens(t, stop_words)
+def features_from(t: Column, k: Column) -> Column:
+    """Features from the feature text ``t`` and its tokens ``k`` (see ``features``)."""
     extra = F.concat(
         F.when(t.contains(ERRORS_MARKER), F.array(F.lit(ERRORS_MARKER)))
          .otherwise(F.array().cast("array<string>")),
         F.when(F.size(k) >= LENGTH_FEATURE_MIN_TOKENS, F.array(F.lit(LENGTH_FEATURE)))
          .otherwise(F.array().cast("array<string>")),
     )
-    return F.array_sort(F.array_distinct(F.concat(k, extra))), F.size(k)
+    return F.array_sort(F.array_distinct(F.concat(k, extra)))
+
+
+def features(message: Column, stop_words: Iterable[str]) -> tuple[Column, Column]:
+    """(features, n_tokens): distinct tokens plus the error(s) and length markers, sorted."""
+    t = feature_text(message)
+    k = tokens(t, stop_words)
+    return features_from(t, k), F.size(k)
+
+
+def with_features(df, text_col: str, stop_words: Iterable[str], out: str = "features",
+                  n_out: str | None = None):
+    """Adds the features of ``text_col`` in stages, so the brief text and the
+    tokens are computed once per row rather than once per use."""
+    staged = (df.withColumn("_feature_text", feature_text(F.col(text_col)))
+              .withColumn("_feature_tokens", tokens(F.col("_feature_text"), stop_words)))
+    staged = staged.withColumn(out, features_from(F.col("_feature_text"), F.col("_feature_tokens")))
+    if n_out:
+        staged = staged.withColumn(n_out, F.size("_feature_tokens"))
+    return staged.drop("_feature_text", "_feature_tokens")
 
 
 def literal_alternation(entries: Iterable[str]) -> str | None:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,8 +49,7 @@ def training_lines(corpus: DataFrame) -> DataFrame:
 
 
 def with_features(df: DataFrame, lex: Lexicons, text_col: str = "message") -> DataFrame:
-    feats, n = X.features(F.col(text_col), lex.stop_words)
-    return df.withColumn("features", feats).withColumn("n_tokens", n)
+    return X.with_features(df, text_col, lex.stop_words, "features", "n_tokens")
 
 
 def dense_features(lex: Lexicons) -> list[str]:
@@ -91,11 +91,9 @@ def model_probabilities(counts: DataFrame, n_true: int, n_false: int) -> DataFra
             .withColumn("p_on_false", on_f).withColumn("p_off_false", off_f))
 
 
-def train(corpus: DataFrame, lex: Lexicons) -> DataFrame:
-    """Train on a labelled corpus (source_file, message, label); returns the model table.
-
-    Raises ValueError when either label has no training line.
-    """
+def _train(corpus: DataFrame, lex: Lexicons) -> tuple[DataFrame, DataFrame]:
+    """(model, cached counts): the counts table (one row per feature) is
+    persisted so the bias sum and the model write read it once."""
     spark = corpus.sparkSession
     lines = with_features(training_lines(corpus), lex).select("label", "weight", "features")
     n_true, n_false = label_totals(lines)
@@ -108,7 +106,8 @@ def train(corpus: DataFrame, lex: Lexicons) -> DataFrame:
               .select("feature",
                       F.coalesce("dense", F.lit(False)).alias("dense"),
                       F.coalesce("c_true", F.lit(0.0)).alias("c_true"),
-                      F.coalesce("c_false", F.lit(0.0)).alias("c_false")))
+                      F.coalesce("c_false", F.lit(0.0)).alias("c_false"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     probs = model_probabilities(counts, n_true, n_false)
     l_on = F.log(F.col("p_on_true") / F.col("p_on_false"))
     l_off = F.log(F.col("p_off_true") / F.col("p_off_false"))
@@ -116,11 +115,29 @@ def train(corpus: DataFrame, lex: Lexicons) -> DataFrame:
     prior = math.log((n_true + 0.5) / (n_false + 0.5))
     dense_off = scored.filter("dense").agg(F.coalesce(F.sum("l_off"), F.lit(0.0)).alias("s")).collect()[0].s
     bias = prior + float(dense_off)
-    return scored.select(
+    model = scored.select(
         "feature", "dense", "c_true", "c_false",
         F.when(F.col("dense"), F.col("l_on") - F.col("l_off")).otherwise(F.col("l_on")).alias("weight"),
         F.lit(bias).alias("bias"),
     )
+    return model, counts
+
+
+def train(corpus: DataFrame, lex: Lexicons) -> DataFrame:
+    """Train on a labelled corpus (source_file, message, label); returns the model table.
+
+    Raises ValueError when either label has no training line.
+    """
+    return _train(corpus, lex)[0]
+
+
+def train_and_save(corpus: DataFrame, lex: Lexicons, path: str) -> DataFrame:
+    """Train, write the model table to ``path`` and return it read back from storage."""
+    model, counts = _train(corpus, lex)
+    try:
+        return save_model(model, path)
+    finally:
+        counts.unpersist()
 
 
 def save_model(model: DataFrame, path: str) -> DataFrame:
@@ -156,9 +173,8 @@ def score_texts(texts: DataFrame, model: DataFrame, lex: Lexicons,
     partitioned by text, so it adds no shuffle. A NULL text scores 0.
     """
     bias = model_bias(model)
-    distinct = texts.select(text_col).distinct()
-    feats, _ = X.features(F.col(text_col), lex.stop_words)
-    exploded = distinct.select(text_col, F.explode_outer(feats).alias("feature"))
+    distinct = X.with_features(texts.select(text_col).distinct(), text_col, lex.stop_words, "_f")
+    exploded = distinct.select(text_col, F.explode_outer("_f").alias("feature"))
     sums = (exploded.join(_weights_side(model), "feature", "left")
             .groupBy(text_col)
             .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("s")))
@@ -167,9 +183,16 @@ def score_texts(texts: DataFrame, model: DataFrame, lex: Lexicons,
     return sums.select(text_col, prob.alias("prob")).withColumn("rate", F.col("prob").cast("float"))
 
 
-def score(df: DataFrame, model: DataFrame, lex: Lexicons, text_col: str = "message") -> DataFrame:
-    """Adds prob and rate to every row of ``df`` by its text (null-safe join)."""
-    scores = score_texts(df, model, lex, text_col).withColumnRenamed(text_col, "_scored_text")
+def score(df: DataFrame, model: DataFrame, lex: Lexicons, text_col: str = "message",
+          texts: DataFrame | None = None) -> DataFrame:
+    """Adds prob and rate to every row of ``df`` by its text (null-safe join).
+
+    ``texts`` may name a cheaper source holding the same texts (for example
+    the raw table before deduplication of rows); by default the texts of
+    ``df`` are scored.
+    """
+    source = df if texts is None else texts
+    scores = score_texts(source, model, lex, text_col).withColumnRenamed(text_col, "_scored_text")
     return df.join(scores, df[text_col].eqNullSafe(F.col("_scored_text")), "left") \
         .drop("_scored_text")
 

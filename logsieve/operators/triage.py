@@ -24,10 +24,14 @@ CONFIDENCE_DIGITS = 9
 PREFERRED_WORDS = r"(?i)error|exception"
 
 
-def findings(lines: DataFrame, model: DataFrame, lex: Lexicons) -> DataFrame:
-    """(log_file, line_no, message, prob) of non-blank lines with prob >= 0.5."""
-    candidates = lines.filter(~X.is_blank(F.col("message")))
-    scored = nb.score(candidates, model, lex)
+def findings(lines: DataFrame, model: DataFrame, lex: Lexicons, texts: DataFrame | None = None) -> DataFrame:
+    """(log_file, line_no, message, prob) of non-blank lines with prob >= 0.5.
+
+    ``texts`` may give a cheaper source of the same messages (see ``classifier.score``).
+    """
+    non_blank = ~X.is_blank(F.col("message"))
+    candidates = lines.filter(non_blank)
+    scored = nb.score(candidates, model, lex, texts=None if texts is None else texts.filter(non_blank))
     return scored.filter(F.col("prob") >= FINDING_THRESHOLD).select("log_file", "line_no", "message", "prob")
 
 
@@ -46,9 +50,9 @@ def drop_ignored(found: DataFrame, lex: Lexicons) -> DataFrame:
     return found.filter(~X.contains_any(F.col("message"), lex.ignore))
 
 
-def root_causes(lines: DataFrame, model: DataFrame, lex: Lexicons) -> DataFrame:
+def root_causes(lines: DataFrame, model: DataFrame, lex: Lexicons, texts: DataFrame | None = None) -> DataFrame:
     """One row per distinct log_file: line_no, message, brief, confidence (NULLs if clean)."""
-    cands = with_confidence(drop_ignored(findings(lines, model, lex), lex), lex) \
+    cands = with_confidence(drop_ignored(findings(lines, model, lex, texts), lex), lex) \
         .withColumn("preferred", F.col("message").rlike(PREFERRED_WORDS))
     logs_with_preferred = (cands.groupBy("log_file")
                            .agg(F.max(F.col("preferred").cast("int")).alias("has_preferred")))

@@ -26,6 +26,12 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.distinct_log_lines(spark, folder)
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table's messages: the same distinct texts as the deduplicated lines,
+    so scoring reads them without deduplicating whole rows a second time."""
+    return tables.log_lines(spark, folder).select("message")
+
+
 def extract_log_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Printed time and level of each line, as the shipper's parser finds them."""
     m = X.log_level_match(F.col("message"))
@@ -62,9 +68,8 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
 def extract_features(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier features that are on for each line, and its token count."""
     lex = lexicons(spark, folder)
-    feats, n = X.features(F.col("message"), lex.stop_words)
-    return _lines(spark, folder).select("log_file", "line_no", feats.alias("features"),
-                                        n.cast("int").alias("n_tokens"))
+    staged = X.with_features(_lines(spark, folder), "message", lex.stop_words, "features", "n_tokens")
+    return staged.select("log_file", "line_no", "features", F.col("n_tokens").cast("int").alias("n_tokens"))
 
 
 def flag_phrases(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,13 +147,14 @@ def score_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each log line is an error line, and its 32-bit rate."""
     model = stored_model(spark, folder)
     lex = lexicons(spark, folder)
-    return nb.score(_lines(spark, folder), model, lex).select("log_file", "line_no", "prob", "rate")
+    return nb.score(_lines(spark, folder), model, lex, texts=_messages(spark, folder)) \
+        .select("log_file", "line_no", "prob", "rate")
 
 
 def _findings(spark: SparkSession, folder: str) -> DataFrame:
     model = stored_model(spark, folder)
     lex = lexicons(spark, folder)
-    return tri.findings(_lines(spark, folder), model, lex)
+    return tri.findings(_lines(spark, folder), model, lex, texts=_messages(spark, folder))
 
 
 def detect_error_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +184,8 @@ def triage_build_logs(spark: SparkSession, folder: str, dest: str | None = None)
     model = stored_model(spark, folder)
     lex = lexicons(spark, folder)
     dest = dest or new_run_dir(spark, "root-causes") + "/table"
-    tri.root_causes(_lines(spark, folder), model, lex).write.mode("overwrite").parquet(dest)
+    tri.root_causes(_lines(spark, folder), model, lex, texts=_messages(spark, folder)) \
+        .write.mode("overwrite").parquet(dest)
     return spark.read.parquet(dest)
 
 
@@ -187,7 +194,7 @@ def error_lines_per_build(spark: SparkSession, folder: str) -> DataFrame:
     model = stored_model(spark, folder)
     lex = lexicons(spark, folder)
     lines = _lines(spark, folder)
-    scored = nb.score(lines, model, lex)
+    scored = nb.score(lines, model, lex, texts=_messages(spark, folder))
     blank = X.is_blank(F.col("message"))
     finding = ~blank & (F.col("prob") >= tri.FINDING_THRESHOLD)
     return scored.groupBy("log_file").agg(

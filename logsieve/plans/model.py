@@ -45,9 +45,8 @@ def stored_model(spark: SparkSession, folder: str, retrain: bool = False) -> Dat
         except Exception:
             pass
     lex = lexicons(spark, folder)
-    model = nb.train(tables.corpus_lines(spark, folder), lex)
     path = new_run_dir(spark, "model") + "/weights"
-    stored = nb.save_model(model, path)
+    stored = nb.train_and_save(tables.corpus_lines(spark, folder), lex, path)
     _STORED[key] = path
     return stored
 

@@ -28,10 +28,10 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (log_file, line_no): files that were read twice add nothing.
 
-    Rows equal in (log_file, line_no) are copies, so any one of them will do;
-    the aggregation combines map-side before the shuffle.
+    Rows equal in (log_file, line_no) are full copies, so a plain hash-based
+    distinct (combined map-side before the shuffle) removes them.
     """
-    return log_lines(spark, folder).dropDuplicates(["log_file", "line_no"])
+    return log_lines(spark, folder).distinct()
 
 
 def shipped_events(spark: SparkSession, folder: str) -> DataFrame:

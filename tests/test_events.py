@@ -167,6 +167,8 @@ def test_log_shipping_resumes_after_restart(spark, tmp_path):
                       "message": ["Aug-15 12:00:00 INFO start", "error: boom", ""]})
     b = pd.DataFrame({"log_file": ["/data/ci/logs/1/2/3/ide_build.log"] * 2 + ["/data/ci/logs/1/2/3/other.log"],
                       "line_no": [3, 3, 0], "message": ["Aug-15 12:00:01 WARN slow", "Aug-15 12:00:01 WARN slow", "x"]})
+    a["line_no"] = a["line_no"].astype("int32")
+    b["line_no"] = b["line_no"].astype("int32")
     a.to_parquet(src / "a.parquet", index=False)
     dest, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     ship_log_stream(spark, str(src), dest, ckpt).awaitTermination()

@@ -114,10 +114,10 @@ def _resolve_block(t: float):
 
 
 def _first_reaching(leaders_in_rank: list[str], t: float):
-    @F.pandas_udf(T.StringType())
     def first(col: pd.Series) -> pd.Series:
         return pd.Series([_first_leader(leaders_in_rank, b, t) for b in col], dtype="object")
-    return first
+    # Non-deterministic only to keep the optimizer from evaluating it twice.
+    return F.pandas_udf(first, T.StringType()).asNondeterministic()
 
 
 def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float = 0.5,

@@ -170,8 +170,10 @@ class KeyErrorStream:
 
     def final_counts(self) -> DataFrame:
         """Defect counts after the last batch (or the final flush)."""
-        counts = self.output("defect_counts")
-        last = counts.select("batch_id").distinct().collect()
-        ids = [r.batch_id for r in last]
-        pick = FINAL if FINAL in [str(i) for i in ids] else max(ids)
-        return counts.filter(F.col("batch_id").cast("string") == str(pick)).select("defect", "n")
+        final = self._read(f"defect_counts/batch_id={FINAL}")
+        if final is not None:
+            return final.select("defect", "n")
+        prev_batch, _ = self._previous_mark(1 << 62)
+        if prev_batch is None:
+            raise ValueError("stream produced no defect counts")
+        return self.spark.read.parquet(self.paths.out(f"defect_counts/batch_id={prev_batch}")).select("defect", "n")

@@ -70,7 +70,17 @@ class KeyErrorStream:
             return None
 
     def _previous_mark(self, batch_id: int):
-        """(batch id, carried max event time in ms) of the last batch before ``batch_id``."""
+        """(batch id, carried max event time in ms) of the last batch before ``batch_id``.
+
+        Every batch writes its mark, so batch K normally reads batch K-1's
+        folder directly; the whole marks table is listed only as a fallback
+        (first batch after a change of checkpoint, or the final flush).
+        """
+        direct = self._read(f"state/marks/batch_id={batch_id - 1}") if batch_id > 0 else None
+        if direct is not None:
+            row = direct.select("max_ms").limit(1).collect()
+            if row:
+                return batch_id - 1, row[0].max_ms
         marks = self._read("state/marks")
         if marks is None:
             return None, None

@@ -40,29 +40,39 @@ def _id(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def parse_payloads(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(events, quarantine) from (seq, payload).
+def parsed_payloads(raw: DataFrame) -> DataFrame:
+    """(seq, payload, ok, event columns): each payload parsed once.
 
     Ids may be JSON strings or numbers; extra fields are ignored and missing
-    ones are NULL. Payloads that are not a complete JSON object go to the
-    quarantine with their seq.
+    ones are NULL. ``ok`` is false for payloads that are not a complete JSON
+    object.
     """
     j = F.from_json("payload", _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     parsed = raw.select("seq", "payload", j.alias("j"))
     ok = (F.col("j").isNotNull() & F.col("j._corrupt").isNull()
           & F.coalesce(F.col("payload").rlike(_OBJECT_TEXT), F.lit(False)))
-    events = parsed.filter(ok).select(
-        "seq",
+    return parsed.select(
+        "seq", "payload", ok.alias("ok"),
         _id(F.col("j.task_id")).alias("task_id"),
         _id(F.col("j.task_hash")).alias("task_hash"),
         F.col("j.log_type").alias("log_type"),
         F.col("j.message").alias("message"),
         F.col("j.level").alias("level"),
         F.try_to_timestamp(F.col("j.event_time"), F.lit(EVENT_TIME_FORMAT)).alias("event_time"))
-    quarantine = parsed.filter(~ok).select("seq", "payload")
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events, quarantine) from ``parsed_payloads`` output."""
+    events = parsed.filter("ok").select(*EVENT_COLUMNS)
+    quarantine = parsed.filter(~F.col("ok")).select("seq", "payload")
     return events, quarantine
 
 
+def parse_payloads(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events, quarantine) from (seq, payload); see ``parsed_payloads``."""
+    return split_parsed(parsed_payloads(raw))
+
+
 def window_start_ms(t_ms: Column, window_ms: int = WINDOW_MS) -> Column:
     return t_ms - F.pmod(t_ms, F.lit(window_ms))
 

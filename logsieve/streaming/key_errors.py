@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +99,9 @@ class KeyErrorStream:
 
     # ---- one micro-batch -------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events, bad = E.parse_payloads(batch.select("seq", "payload"))
+        # The batch is parsed once and reused by the quarantine, lateness and window steps.
+        parsed = E.parsed_payloads(batch.select("seq", "payload")).persist(StorageLevel.MEMORY_AND_DISK)
+        events, bad = E.split_parsed(parsed)
         self._write(bad, "quarantine", batch_id)
         prev_batch, carried = self._previous_mark(batch_id)
         judged = E.judge_lateness(events, carried, self.delay_ms, self.window_ms).persist()
@@ -125,6 +128,7 @@ class KeyErrorStream:
             self._write(mark, "state/marks", batch_id)
         finally:
             judged.unpersist()
+            parsed.unpersist()
 
     def _emit(self, closed: DataFrame, batch, prev_batch) -> None:
         self._write(closed, "groups", batch)

@@ -244,7 +244,9 @@ def top_defects_from_logs(spark: SparkSession, folder: str, root: str = ROOT,
     model = stored_model(spark, folder)
     lex = lexicons(spark, folder)
     shipped = shipped_lines(_lines(spark, folder), root).select("log_file", "message")
-    scored = nb.score(shipped, model, lex)
+    # The same messages, read from the raw rows: no second deduplication of whole rows.
+    texts = shipped_lines(tables.log_lines(spark, folder), root).select("message")
+    scored = nb.score(shipped, model, lex, texts=texts)
     return (scored.filter(F.col("rate") > F.lit(threshold).cast("float"))
             .groupBy(X.short_description(F.col("message")).alias("defect"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("n"),

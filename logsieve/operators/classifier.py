@@ -142,7 +142,7 @@ def train_and_save(corpus: DataFrame, lex: Lexicons, path: str) -> DataFrame:
 
 def save_model(model: DataFrame, path: str) -> DataFrame:
     """Persist the model table and return it read back from storage."""
-    model.select(*MODEL_COLUMNS).write.mode("overwrite").parquet(path)
+    model.select(*MODEL_COLUMNS).write.mode("errorifexists").parquet(path)
     return load_model(model.sparkSession, path)
 
 

@@ -113,4 +113,4 @@ def write_error_corpus(spark: SparkSession, folder: str, dest: str) -> None:
              .agg(F.min(F.struct("source_file", "part", "pos")).alias("at")))
     (first.orderBy("at.source_file", "at.part", "at.pos")
      .select(F.coalesce("message", F.lit("")).alias("value"))
-     .coalesce(1).write.mode("overwrite").text(dest))
+     .coalesce(1).write.mode("errorifexists").text(dest))

@@ -112,7 +112,7 @@ def ship_build_logs(spark: SparkSession, folder: str, root: str = ROOT, dest: st
         "event_time", F.date_trunc("millisecond", F.current_timestamp()))
     dest = dest or new_run_dir(spark, "shipped") + "/events"
     staged = dest + "_rows"
-    events.write.mode("overwrite").parquet(staged)
+    events.write.mode("errorifexists").parquet(staged)
     shipped = spark.read.parquet(staged)
     publish_events(shipped.withColumn("event_time", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss.SSS")),
                    dest)
@@ -185,7 +185,7 @@ def triage_build_logs(spark: SparkSession, folder: str, dest: str | None = None)
     lex = lexicons(spark, folder)
     dest = dest or new_run_dir(spark, "root-causes") + "/table"
     tri.root_causes(_lines(spark, folder), model, lex, texts=_messages(spark, folder)) \
-        .write.mode("overwrite").parquet(dest)
+        .write.mode("errorifexists").parquet(dest)
     return spark.read.parquet(dest)
 
 

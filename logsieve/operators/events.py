@@ -78,14 +78,16 @@ def window_start_ms(t_ms: Column, window_ms: int = WINDOW_MS) -> Column:
 
 
 def judge_lateness(events: DataFrame, carried_max_ms: int | None = None,
-                   delay_ms: int = WATERMARK_DELAY_MS, window_ms: int = WINDOW_MS) -> DataFrame:
+                   delay_ms: int = WATERMARK_DELAY_MS, window_ms: int = WINDOW_MS,
+                   seq_source: DataFrame | None = None) -> DataFrame:
     """Adds t_ms, window_start_ms, watermark_ms and late to events with an event_time.
 
     ``carried_max_ms`` is the greatest event time of events before this set
-    (earlier micro-batches), or None at the start of the stream.
+    (earlier micro-batches), or None at the start of the stream. ``seq_source``
+    may be the unparsed rows: the seq buckets are then sampled without parsing.
     """
     ev = events.filter(F.col("event_time").isNotNull()).withColumn("t_ms", F.unix_millis("event_time"))
-    ev = running_max_before(ev, "seq", "t_ms", "prev_max_ms")
+    ev = running_max_before(ev, "seq", "t_ms", "prev_max_ms", bounds_from=seq_source)
     prev = F.col("prev_max_ms") if carried_max_ms is None else \
         F.greatest(F.col("prev_max_ms"), F.lit(int(carried_max_ms)))
     wm = prev - F.lit(delay_ms)

@@ -45,7 +45,7 @@ def quantile_buckets(df: DataFrame, order: str, buckets: int, rel_error: float =
 
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` over all rows earlier in ``order`` (NULL for the first).
 
     Global order over the whole table without a single-task window: rows fall
@@ -54,7 +54,9 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
     are combined in.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = quantile_buckets(df, order, n)
+    # Any bounds give the same result; ``bounds_from`` may be a cheaper table
+    # holding the same ordering column (for example before parsing).
+    bounds = quantile_buckets(df if bounds_from is None else bounds_from, order, n)
     if bounds:
         bucket = F.size(F.filter(F.array(*[F.lit(x) for x in bounds]), lambda x: x <= F.col(order)))
     else:

@@ -71,8 +71,9 @@ def key_errors_batch(spark: SparkSession, folder: str, dest: str | None = None)
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events the stream drops as late, with their watermark and lateness."""
-    events, _ = E.parse_payloads(_raw(spark, folder))
-    return E.late_rows(E.judge_lateness(events))
+    raw = _raw(spark, folder)
+    events, _ = E.parse_payloads(raw)
+    return E.late_rows(E.judge_lateness(events, seq_source=raw.select("seq")))
 
 
 def run_stream(spark: SparkSession, folder: str) -> KeyErrorStream:

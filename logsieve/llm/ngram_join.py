@@ -104,64 +104,73 @@ def leading_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) ->
     return np.concatenate([head[~late], head[late]])[:wanted], np.arange(wanted) >= len(head) - late.sum()
 
 
-def _similar_size(a: str, b: str, percent: int):
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _can_link(n, room, other_n, other_room, percent: int, least=np.minimum):
+    """Whether two members of a region can be similar enough, if its shingle is the first one that they share.
+
+    ``room`` counts a set's shingles from that one on. (If they share an earlier
+    one, that one's region brings them together.)
+    """
+    return least(room, other_room) * (100 + percent) >= (n + other_n) * percent
 
 
 def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """Rows (key, a, n, b): pairs (a, b) to compare, and where b is null the members a of a larger region."""
+    """Rows (key, a, n, room, b): pairs (a, b) to compare, and where b is null the members a of a larger region."""
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
     def leading(_, sets):
-        keys, late, ids, sizes = [], [], [], []
+        keys, late, ids, sizes, room = [], [], [], [], []
         for i, s in _distinct(sets).items():
             key, is_late = leading_shingles(s, sent.value, percent)
             keys.append(key)
             late.append(is_late)
             ids.append(i)
             sizes.append(len(s))
+            room.append(len(s) - np.arange(len(key)))
         n = [len(k) for k in keys]
-        return _flat(keys).view(np.int64), np.repeat(np.array(ids, np.int64), n), np.repeat(np.array(sizes, np.int32), n), np.concatenate([np.zeros(0, bool), *late])
+        return (_flat(keys).view(np.int64), np.repeat(np.array(ids, np.int64), n), np.repeat(np.array(sizes, np.int64), n),
+                np.concatenate([np.zeros(0, np.int64), *room]), np.concatenate([np.zeros(0, bool), *late]))
 
     def split(batches):
         rows = []
         for batch in batches:
             late = batch.column("late").to_numpy(zero_copy_only=False)
-            columns = [batch.column(c).to_numpy() for c in ("key", "a", "n")]
+            columns = [batch.column(c).to_numpy() for c in ("key", "a", "n", "room")]
             if late.any():  # a large region for certain
                 yield members(*[c[late] for c in columns])
             rows.append([c[~late] for c in columns])
         if not rows:
             return
-        key, a, n = map(np.concatenate, zip(*rows))
+        key, a, n, room = map(np.concatenate, zip(*rows))
         order = np.lexsort((a, key))
-        key, a, n = key[order], a[order], n[order]
+        key, a, n, room = key[order], a[order], n[order], room[order]
         new = np.ones(len(key), bool)
         new[1:] = (key[1:] != key[:-1]) | (a[1:] != a[:-1])
-        key, a, n = key[new], a[new], n[new]
+        key, a, n, room = key[new], a[new], n[new], room[new]
         if not len(key):
             return
         starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         size = np.repeat(np.diff(np.append(starts, len(key))), np.diff(np.append(starts, len(key))))
         large = size > SMALL_REGION
-        yield members(key[large], a[large], n[large])
+        yield members(key[large], a[large], n[large], room[large])
         pairs = [np.zeros((2, 0), np.int64)]
         for d in range(1, SMALL_REGION):
             i = np.flatnonzero((key[:-d] == key[d:]) & ~large[d:]) if len(key) > d else np.zeros(0, np.int64)
-            near = np.minimum(n[i], n[i + d]).astype(np.int64) * 100 >= np.maximum(n[i], n[i + d]).astype(np.int64) * percent
-            pairs.append(np.stack([a[i[near]], a[i[near] + d]]))
+            i = i[_can_link(n[i], room[i], n[i + d], room[i + d], percent)]
+            pairs.append(np.stack([a[i], a[i + d]]))
         pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        nothing = pa.nulls(pairs.shape[1])
-        yield pa.RecordBatch.from_arrays([nothing.cast(pa.int64()), pa.array(pairs[0]), nothing.cast(pa.int32()), pa.array(pairs[1])], ["key", "a", "n", "b"])
+        nothing = pa.nulls(pairs.shape[1], pa.int64())
+        yield pa.RecordBatch.from_arrays([nothing, pa.array(pairs[0]), nothing, nothing, pa.array(pairs[1])], names)
+
+    names = ["key", "a", "n", "room", "b"]
 
-    def members(key, a, n):
-        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(a), pa.array(n), pa.nulls(len(a), pa.int64())], ["key", "a", "n", "b"])
+    def members(*columns):
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(columns[0]), pa.int64())], names)
 
     # Members of regions known to be large need not meet in one task.
     spread = F.when(F.col("late"), F.pmod("a", F.lit(1024))).otherwise(0)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (_map_sets(docs, leading, "key long, a long, n int, late boolean").repartition(parts, "key", spread)
-            .mapInArrow(split, "key long, a long, n int, b long"))
+    return (_map_sets(docs, leading, "key long, a long, n long, room long, late boolean").repartition(parts, "key", spread)
+            .mapInArrow(split, "key long, a long, n long, room long, b long"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -189,34 +198,34 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pe
                             f"_id {kind}, set long, n_shingles long"), "shingle-sets")
     found = stage(_regions(docs, _common_shingles(docs, common), percent), "regions")
     pairs = found.where("b is not null").select("a", "b").distinct()
-    regions = found.where("b is null").select("key", "a", "n")
+    regions = found.where("b is null").select("key", "a", "n", "room")
 
     # Only sets that share a region with another one are needed from here on.
     needed = pairs.select("a").union(pairs.select("b")).union(regions.select("a")).distinct()
     texts = named.groupBy(F.col("set").alias("a")).agg(F.min("_id").alias("_id")).join(needed, "a", "left_semi").select("_id")
-    sets = stage(_map_sets(docs.join(texts, "_id", "left_semi"), lambda _, sets: _set_columns(sets), "id long, shingles array<long>")
-                 .dropDuplicates(["id"]), "sets")
+    sets = stage(_map_sets(docs.join(texts, "_id", "left_semi"), lambda _, sets: _set_columns(sets), "id long, shingles array<long>"), "sets")
     links = stage(_links(pairs, sets, percent), "links")
     pivots = 1
     while True:
         component = connected_components(links)
         here = stage(regions.join(component, regions["a"] == component["id"], "left")
-                     .select("key", "a", "n", F.coalesce("component", "a").alias("component")), "regions")
+                     .select("key", "a", "n", "room", F.coalesce("component", "a").alias("component")), "regions")
         # A region whose documents are all connected is settled.
         main = (here.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
-                .agg(F.max_by("component", "size").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+                .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
         apart = here.join(main, "key").where("component != main")
         order = Window.partitionBy("key").orderBy("a")
         pivot = stage(apart.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= pivots)
-                      .select("key", F.col("a").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb")), "pivots")
+                      .select("key", F.col("a").alias("b"), F.col("n").alias("nb"), F.col("room").alias("rb"), F.col("component").alias("cb")), "pivots")
         if pivot.isEmpty():
             break
-        tests = (here.join(pivot, "key").where((F.col("component") != F.col("cb")) & _similar_size("n", "nb", percent))
+        near = _can_link(F.col("n"), F.col("room"), F.col("nb"), F.col("rb"), percent, F.least)
+        tests = (here.join(pivot, "key").where((F.col("component") != F.col("cb")) & near)
                  .select("a", "b").distinct())
         links = stage(links.unionByName(_links(tests, sets, percent)), "links")
         # A pivot has met its whole region.
-        regions = here.join(main, "key", "left_semi").join(pivot.select("key", F.col("b").alias("a")), ["key", "a"], "left_anti").select("key", "a", "n")
-        pivots *= 8
+        regions = here.join(main, "key", "left_semi").join(pivot.select("key", F.col("b").alias("a")), ["key", "a"], "left_anti").select("key", "a", "n", "room")
+        pivots *= 4
     whole = (named.join(component, named["set"] == component["id"], "left")
              .select("_id", "n_shingles", F.coalesce("component", "set").alias("component")))
     least = whole.where("n_shingles > 0").groupBy("component").agg(F.min("_id").alias("component_id"))

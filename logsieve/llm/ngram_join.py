@@ -173,8 +173,22 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
             .mapInArrow(split, "key long, a long, n long, room long, b long"))
 
 
+def _merge_equal_regions(regions: DataFrame) -> DataFrame:
+    """One region for all that have the same members, with the most room that any of them leaves.
+
+    Near copies share most of their shingles, so the same group fills many regions.
+    """
+    regions = regions.groupBy("key", "a").agg(F.max("n").alias("n"), F.max("room").alias("room"))
+    members = regions.groupBy("key").agg(F.xxhash64(F.count("*"), F.sum(F.xxhash64("a").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("a", F.lit(1)))).alias("same"))
+    return (regions.join(members, "key").groupBy(F.col("same").alias("key"), "a")
+            .agg(F.max("n").alias("n"), F.max("room").alias("room")))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    pairs = stage(pairs, "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = sets.join(ids, "id", "left_semi")
     shared = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
@@ -198,7 +212,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pe
                             f"_id {kind}, set long, n_shingles long"), "shingle-sets")
     found = stage(_regions(docs, _common_shingles(docs, common), percent), "regions")
     pairs = found.where("b is not null").select("a", "b").distinct()
-    regions = found.where("b is null").select("key", "a", "n", "room")
+    regions = stage(_merge_equal_regions(found.where("b is null")), "regions")
 
     # Only sets that share a region with another one are needed from here on.
     needed = pairs.select("a").union(pairs.select("b")).union(regions.select("a")).distinct()

@@ -16,7 +16,7 @@ def _parts(text: Column) -> tuple[Column, Column, Column, Column, Column]:
 
     frac = F.rpad(grp(4), 3, "0")
     millis = F.when(ok, F.coalesce(F.when(grp(4) != "", frac).cast("int"), F.lit(0)))
-    return (ok, grp(1).cast("decimal(38,0)"), grp(2).cast("int"), grp(3).cast("int"), millis)
+    return (ok, grp(1).try_cast("decimal(19,0)"), grp(2).cast("int"), grp(3).cast("int"), millis)
 
 
 def duration_ms(text: Column) -> Column:

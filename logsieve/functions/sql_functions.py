@@ -20,9 +20,6 @@ from pyspark.sql import types as T
 from logsieve.functions import text as X
 from logsieve.sources.lexicons import Lexicons
 
-# The broadcast holds one weight per model row; larger models are refused here.
-MAX_UDF_MODEL_ROWS = 2_000_000
-
 
 def _py(rx: str) -> re.Pattern:
     """Java pattern -> Python pattern (Python's classes are Unicode already)."""
@@ -91,10 +88,8 @@ def simplify_string_sql(arg: str) -> str:
 
 def register_classify(spark: SparkSession, model: DataFrame, lex: Lexicons) -> None:
     """Classify(text): the classifier's 32-bit error probability; 0 for NULL."""
-    n = model.count()
-    if n > MAX_UDF_MODEL_ROWS:
-        raise ValueError(f"model has {n} rows; too large to broadcast for Classify")
-    weights = {r.feature: float(r.weight) for r in model.select("feature", "weight").toLocalIterator()}
+    stored = model.select("feature", "weight").toArrow()
+    weights = dict(zip(stored["feature"].to_pylist(), stored["weight"].to_pylist()))
     bias = float(model.select("bias").limit(1).collect()[0].bias)
     shared = spark.sparkContext.broadcast((weights, bias, tuple(lex.stop_words)))
 

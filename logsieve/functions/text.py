@@ -142,7 +142,7 @@ def short_description(message: Column) -> Column:
 # tokenize_lines: a word-tokenizer approximation written as three rewrites.
 _WORD_ENDINGS = r"(?:n't|'s|'m|'d|'ll|'re|'ve)(?![a-z])"
 _PUNCTUATION = r"""[()\[\]{}<>;@#$%&?!*"`]|--|\.{2,}|[:,](?![0-9])"""
-_WORD_FINAL_MARK = r"""[.'](?=\s|$)"""
+_WORD_FINAL_MARK = r"""(?U)[.'](?=\s|$)"""
 _LETTERS_ONLY = r"^[a-z]+$"
 
 

@@ -30,7 +30,6 @@ ERROR_PREFIX = "error/"
 PHRASE_FILE_MARK = "phrases"
 
 # A model table above this many rows is joined by shuffle instead of broadcast.
-MAX_BROADCAST_MODEL_ROWS = 2_000_000
 
 MODEL_COLUMNS = ["feature", "dense", "c_true", "c_false", "weight", "bias"]
 
@@ -157,12 +156,6 @@ def model_bias(model: DataFrame) -> float:
     return float(rows[0].bias)
 
 
-def _weights_side(model: DataFrame) -> DataFrame:
-    w = model.select("feature", "weight")
-    n = model.count()
-    return F.broadcast(w) if n <= MAX_BROADCAST_MODEL_ROWS else w
-
-
 def score_texts(texts: DataFrame, model: DataFrame, lex: Lexicons,
                 text_col: str = "message") -> DataFrame:
     """(text, prob, rate) for each distinct text of ``texts``.
@@ -175,7 +168,7 @@ def score_texts(texts: DataFrame, model: DataFrame, lex: Lexicons,
     bias = model_bias(model)
     distinct = X.with_features(texts.select(text_col).distinct(), text_col, lex.stop_words, "_f")
     exploded = distinct.select(text_col, F.explode_outer("_f").alias("feature"))
-    sums = (exploded.join(_weights_side(model), "feature", "left")
+    sums = (exploded.join(model.select("feature", "weight"), "feature", "left")
             .groupBy(text_col)
             .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("s")))
     prob = F.when(F.col(text_col).isNull(), F.lit(0.0)) \

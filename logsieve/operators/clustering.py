@@ -34,8 +34,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_ROUNDS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Write a round's state to the checkpoint folder and continue from it.
@@ -121,7 +119,7 @@ def _first_reaching(leaders_in_rank: list[str], t: float):
 
 
 def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float = 0.5,
-                   block: int = LEADER_BLOCK, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                   block: int = LEADER_BLOCK) -> DataFrame:
     """(text, n, leader) for every counted string; the same result as the
     sequential absorb-and-restart rule over pairs with ratio >= threshold."""
     spark = counts.sparkSession
@@ -135,7 +133,7 @@ def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float
     state = _cut(nodes.select("s", "n", F.lit(None).cast("boolean").alias("leader"),
                               F.lit(None).cast("string").alias("parent"),
                               F.lit(None).cast("string").alias("lparent")))
-    for _ in range(max_rounds):
+    while True:
         head = (state.filter(F.col("leader").isNull())
                 .orderBy(F.desc("n"), F.asc("s")).limit(block)
                 .select("s", (-F.col("n")).alias("neg_n")))
@@ -168,11 +166,9 @@ def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float
              .when(undecided, F.col("hit")).otherwise(F.col("parent")).alias("parent"),
             F.when(in_block, F.col("lp2"))
              .when(open_leader, F.col("hit")).otherwise(F.col("lparent")).alias("lparent")))
-    else:
-        raise RuntimeError(f"leader clustering did not settle in {max_rounds} rounds")
 
     ptr = _cut(state.select("s", "n", F.coalesce("parent", "lparent", "s").alias("root")))
-    for _ in range(max_rounds):
+    while True:
         nxt = (ptr.alias("x").join(ptr.select(F.col("s").alias("r"), F.col("root").alias("rr")),
                                    F.col("x.root") == F.col("r"), "left")
                .select("s", "n", F.coalesce("rr", "root").alias("root"),
@@ -181,6 +177,4 @@ def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float
         ptr = nxt.drop("moved")
         if nxt.filter("moved").isEmpty():
             break
-    else:
-        raise RuntimeError(f"leader pointers did not settle in {max_rounds} rounds")
     return ptr.select(F.col("s").alias(text), "n", F.col("root").alias("leader"))

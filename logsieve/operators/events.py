@@ -29,9 +29,8 @@ EVENT_COLUMNS = ["seq", "task_id", "task_hash", "log_type", "message", "level",
 KEY_ERROR_COLUMNS = ["task_id", "task_hash", "log_type", "rate", "message", "short_description"]
 
 _PAYLOAD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in
-                                ["task_id", "task_hash", "log_type", "message", "level", "event_time",
-                                 "_corrupt"]])
-_INTEGER = r"^-?[0-9]+$"
+                                ["task_id", "task_hash", "log_type", "message", "level", "event_time"]])
+_INTEGER = r"^-?[0-9]+\z"
 _OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
 
 
@@ -47,10 +46,11 @@ def parsed_payloads(raw: DataFrame) -> DataFrame:
     ones are NULL. ``ok`` is false for payloads that are not a complete JSON
     object.
     """
-    j = F.from_json("payload", _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    parsed = raw.select("seq", "payload", j.alias("j"))
-    ok = (F.col("j").isNotNull() & F.col("j._corrupt").isNull()
-          & F.coalesce(F.col("payload").rlike(_OBJECT_TEXT), F.lit(False)))
+    # Inside brackets, text after the object makes the whole array malformed.
+    objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
+    parsed = raw.select("seq", "payload", objects.alias("_o")).select(
+        "seq", "payload", F.when(F.size("_o") == 1, F.get("_o", F.lit(0))).alias("j"))
+    ok = F.col("j").isNotNull() & F.coalesce(F.col("payload").rlike(_OBJECT_TEXT), F.lit(False))
     return parsed.select(
         "seq", "payload", ok.alias("ok"),
         _id(F.col("j.task_id")).alias("task_id"),

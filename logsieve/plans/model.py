@@ -8,7 +8,6 @@ process, a model trained from unchanged inputs is reused.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +19,11 @@ from logsieve.sources.lexicons import Lexicons
 _STORED: dict[tuple, str] = {}
 
 
-def _input_stamp(folder: str) -> tuple:
-    stamp = [folder]
-    for name in ("corpus_lines", "lexicon_entries"):
-        path = tables.table_path(folder, name)
-        try:
-            stamp.append(os.stat(path).st_mtime_ns)
-        except OSError:
-            stamp.append(None)
-    return tuple(stamp)
+def _input_stamp(spark: SparkSession, folder: str) -> tuple:
+    """Path, time and size of every input file, as Spark lists them: any store works, and no content is read."""
+    paths = [tables.table_path(folder, name) for name in ("corpus_lines", "lexicon_entries")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    return tuple(sorted(tuple(f) for f in files.collect()))
 
 
 def lexicons(spark: SparkSession, folder: str) -> Lexicons:
@@ -37,7 +32,7 @@ def lexicons(spark: SparkSession, folder: str) -> Lexicons:
 
 def stored_model(spark: SparkSession, folder: str, retrain: bool = False) -> DataFrame:
     """Train (or reuse) the model for a table folder; returns it loaded from storage."""
-    key = _input_stamp(folder)
+    key = _input_stamp(spark, folder)
     path = _STORED.get(key)
     if path and not retrain:
         try:

@@ -14,8 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEXICON_ENTRIES = 50_000
-
 KEYWORD = "keyword"
 STOP = "stop"
 PHRASE = "phrase"
@@ -26,19 +24,6 @@ def clean_entry(entry):
     return F.lower(F.regexp_replace(entry, r"(?U)^\s+|\s+$", ""))
 
 
-def load_lexicon(lexicons: DataFrame, name: str) -> list[str]:
-    """The cleaned, distinct entries of one lexicon, sorted."""
-    rows = (lexicons.filter(F.col("lexicon") == name)
-            .select(clean_entry(F.col("entry")).alias("entry"))
-            .filter(F.length("entry") > 0)
-            .distinct()
-            .limit(MAX_LEXICON_ENTRIES + 1)
-            .collect())
-    if len(rows) > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon {name!r} has more than {MAX_LEXICON_ENTRIES} entries")
-    return sorted(r.entry for r in rows)
-
-
 @dataclass(frozen=True)
 class Lexicons:
     keywords: tuple[str, ...] = ()
@@ -51,16 +36,10 @@ class Lexicons:
         rows = (lexicons.select("lexicon", clean_entry(F.col("entry")).alias("entry"))
                 .filter(F.length("entry") > 0)
                 .distinct()
-                .limit(4 * MAX_LEXICON_ENTRIES + 1)
                 .collect())
-        if len(rows) > 4 * MAX_LEXICON_ENTRIES:
-            raise ValueError("lexicon table is larger than the supported bound")
         by: dict[str, set[str]] = {}
         for r in rows:
             by.setdefault(r.lexicon, set()).add(r.entry)
-        for name, entries in by.items():
-            if len(entries) > MAX_LEXICON_ENTRIES:
-                raise ValueError(f"lexicon {name!r} has more than {MAX_LEXICON_ENTRIES} entries")
         return cls(
             keywords=tuple(sorted(by.get(KEYWORD, ()))),
             stop_words=tuple(sorted(by.get(STOP, ()))),

@@ -8,12 +8,12 @@ into the regions of the next ones too. Two linked documents always share a
 region. Shingles that many documents hold come last in the order, which keeps
 the regions small.
 
-Regions of a few documents are compared pair by pair. In larger ones documents
-are pivots: one is compared with its whole region, what lies within the link
-distance of it joins its component, and only documents that are still apart
-become the next pivots. A region is settled when all its documents have been
-pivots or are connected, so large groups of near copies cost one comparison a
-document, and no link between components is missed.
+Regions of a few documents are compared pair by pair. Larger ones that share
+documents form a family, which is cut into blocks of bounded size. Some of its
+documents are pivots: they join every block, each block is compared within
+itself, and what links to the same pivot is settled. Only documents that are
+still apart go on to be compared with the other blocks. So a group of near
+copies costs about one pass, and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ SHINGLE = 5
 PERCENT = 75            # least similarity of a link
 COMMON = 1 << 19        # common shingles that all tasks know, at most
 SMALL_REGION = 8        # documents that are compared pair by pair
+BLOCK_SETS = 1024       # documents of a family that meet in one task
+BLOCK_SHINGLES = 1 << 21
+PIVOTS = 32             # documents that join every block of their family
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -104,17 +107,17 @@ def leading_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) ->
     return np.concatenate([head[~late], head[late]])[:wanted], np.arange(wanted) >= len(head) - late.sum()
 
 
-def _can_link(n, room, other_n, other_room, percent: int, least=np.minimum):
+def _can_link(n, room, other_n, other_room, percent: int):
     """Whether two members of a region can be similar enough, if its shingle is the first one that they share.
 
     ``room`` counts a set's shingles from that one on. (If they share an earlier
     one, that one's region brings them together.)
     """
-    return least(room, other_room) * (100 + percent) >= (n + other_n) * percent
+    return np.minimum(room, other_room) * (100 + percent) >= (n + other_n) * percent
 
 
 def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """Rows (key, a, n, room, b): pairs (a, b) to compare, and where b is null the members a of a larger region."""
+    """Rows (key, a, n, b): pairs (a, b) to compare, and where b is null the members a of a larger region."""
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
     def leading(_, sets):
@@ -136,7 +139,7 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
             late = batch.column("late").to_numpy(zero_copy_only=False)
             columns = [batch.column(c).to_numpy() for c in ("key", "a", "n", "room")]
             if late.any():  # a large region for certain
-                yield members(*[c[late] for c in columns])
+                yield members(*[c[late] for c in columns[:3]])
             rows.append([c[~late] for c in columns])
         if not rows:
             return
@@ -151,7 +154,7 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
         starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         size = np.repeat(np.diff(np.append(starts, len(key))), np.diff(np.append(starts, len(key))))
         large = size > SMALL_REGION
-        yield members(key[large], a[large], n[large], room[large])
+        yield members(key[large], a[large], n[large])
         pairs = [np.zeros((2, 0), np.int64)]
         for d in range(1, SMALL_REGION):
             i = np.flatnonzero((key[:-d] == key[d:]) & ~large[d:]) if len(key) > d else np.zeros(0, np.int64)
@@ -159,9 +162,9 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
             pairs.append(np.stack([a[i], a[i + d]]))
         pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
         nothing = pa.nulls(pairs.shape[1], pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, pa.array(pairs[0]), nothing, nothing, pa.array(pairs[1])], names)
+        yield pa.RecordBatch.from_arrays([nothing, pa.array(pairs[0]), nothing, pa.array(pairs[1])], names)
 
-    names = ["key", "a", "n", "room", "b"]
+    names = ["key", "a", "n", "b"]
 
     def members(*columns):
         return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(columns[0]), pa.int64())], names)
@@ -170,18 +173,80 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     spread = F.when(F.col("late"), F.pmod("a", F.lit(1024))).otherwise(0)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (_map_sets(docs, leading, "key long, a long, n long, room long, late boolean").repartition(parts, "key", spread)
-            .mapInArrow(split, "key long, a long, n long, room long, b long"))
-
-
-def _merge_equal_regions(regions: DataFrame) -> DataFrame:
-    """One region for all that have the same members, with the most room that any of them leaves.
-
-    Near copies share most of their shingles, so the same group fills many regions.
-    """
-    regions = regions.groupBy("key", "a").agg(F.max("n").alias("n"), F.max("room").alias("room"))
-    members = regions.groupBy("key").agg(F.xxhash64(F.count("*"), F.sum(F.xxhash64("a").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("a", F.lit(1)))).alias("same"))
-    return (regions.join(members, "key").groupBy(F.col("same").alias("key"), "a")
-            .agg(F.max("n").alias("n"), F.max("room").alias("room")))
+            .mapInArrow(split, "key long, a long, n long, b long"))
+
+
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Matrix of which sets are similar enough; each is linked with itself."""
+    sizes = np.array([len(s) for s in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, column, held = np.unique(_flat(sets), return_inverse=True, return_counts=True)
+    met = held > 1
+    column, rows = (np.cumsum(met) - 1)[column[met[column]]], rows[met[column]]
+    order = np.argsort(column, kind="stable")
+    column, rows = column[order], rows[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    step = 1 << 13
+    bounds = np.searchsorted(column, np.arange(0, met.sum() + step, step))
+    for i, (first, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+        holds = np.zeros((len(sets), step), np.float32)
+        holds[rows[first:end], column[first:end] - i * step] = 1
+        shared += holds @ holds.T
+    shared = shared.astype(np.int64)
+    linked = shared * 100 >= (sizes[:, None] + sizes - shared) * percent
+    np.fill_diagonal(linked, True)
+    return linked
+
+
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """The first row that links lead to from each row."""
+    reached = np.arange(len(linked))
+    while True:
+        now = np.where(linked, reached, len(linked)).min(axis=1)
+        now = now[now]
+        if (now == reached).all():
+            return reached
+        reached = now
+
+
+def _compare_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(family, a, b) from rows (family, i, j, a, pivot): b is the first set of the block (i, j) that links lead to from a, pivots first."""
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("pivot", "descending"), ("a", "ascending")])
+        ids = block.column("a").to_numpy()
+        found, first = np.unique(ids, return_index=True)  # a pivot is also a member of one block
+        keep = np.sort(first)
+        shingles = block.column("shingles").combine_chunks()
+        found = _first_reached(_linked([shingles[i].values.to_numpy().view(np.uint64) for i in keep.tolist()], percent))
+        ids = ids[keep]
+        return pa.table({"family": block.column("family").take(pa.array(keep)), "a": ids, "b": ids[found]})
+
+    return (rows.join(sets.withColumnRenamed("id", "a"), "a").groupBy("family", "i", "j")
+            .applyInArrow(compare, "family long, a long, b long"))
+
+
+def _family_links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets among the members of large regions (key, a, n)."""
+    family = connected_components(regions.select("a", F.col("key").alias("b")))
+    members = regions.groupBy("a").agg(F.max("n").alias("n")).join(family.select(F.col("id").alias("a"), F.col("component").alias("family")), "a")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    members = stage(members.join(members.groupBy("family").agg(blocks.alias("blocks")), "family")
+                    .select("family", "blocks", "a", "n", F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("j")), "families")
+    all_blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j")
+    pivots = (members.where("blocks > 1").withColumn("_r", F.row_number().over(Window.partitionBy("family").orderBy("a")))
+              .where(F.col("_r") <= PIVOTS).select("family", F.lit(0).alias("i"), all_blocks, "a", F.lit(True).alias("pivot")))
+    own = members.select("family", F.lit(0).alias("i"), "j", "a", F.lit(False).alias("pivot"))
+    found = stage(_compare_blocks(own.unionByName(pivots), sets, percent), "links")
+
+    # What reaches the pivot that most members reach is connected. The rest meets the other blocks.
+    main = found.groupBy("family", "b").agg(F.count("*").alias("size")).groupBy("family").agg(F.max_by("b", F.struct("size", "b")).alias("b"))
+    apart = members.where("blocks > 1").join(found.join(main, ["family", "b"]).select("a").distinct(), "a", "left_anti")
+    rest = apart.groupBy("family").agg(blocks.alias("rests"))
+    all_rests = F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("i")
+    left = apart.join(rest, "family").select("family", F.pmod(F.xxhash64("a"), "rests").cast("int").alias("i"), all_blocks, "a", F.lit(False).alias("pivot"))
+    right = members.join(rest, "family").select("family", all_rests, "j", "a", F.lit(False).alias("pivot"))
+    across = _compare_blocks(left.unionByName(right), sets, percent)
+    return found.select("a", "b").unionByName(across.select("a", "b")).where("a != b")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -212,34 +277,13 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pe
                             f"_id {kind}, set long, n_shingles long"), "shingle-sets")
     found = stage(_regions(docs, _common_shingles(docs, common), percent), "regions")
     pairs = found.where("b is not null").select("a", "b").distinct()
-    regions = stage(_merge_equal_regions(found.where("b is null")), "regions")
+    regions = found.where("b is null").select("key", "a", "n")
 
     # Only sets that share a region with another one are needed from here on.
     needed = pairs.select("a").union(pairs.select("b")).union(regions.select("a")).distinct()
     texts = named.groupBy(F.col("set").alias("a")).agg(F.min("_id").alias("_id")).join(needed, "a", "left_semi").select("_id")
     sets = stage(_map_sets(docs.join(texts, "_id", "left_semi"), lambda _, sets: _set_columns(sets), "id long, shingles array<long>"), "sets")
-    links = stage(_links(pairs, sets, percent), "links")
-    pivots = 1
-    while True:
-        component = connected_components(links)
-        here = stage(regions.join(component, regions["a"] == component["id"], "left")
-                     .select("key", "a", "n", "room", F.coalesce("component", "a").alias("component")), "regions")
-        # A region whose documents are all connected is settled.
-        main = (here.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
-                .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-        apart = here.join(main, "key").where("component != main")
-        order = Window.partitionBy("key").orderBy("a")
-        pivot = stage(apart.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= pivots)
-                      .select("key", F.col("a").alias("b"), F.col("n").alias("nb"), F.col("room").alias("rb"), F.col("component").alias("cb")), "pivots")
-        if pivot.isEmpty():
-            break
-        near = _can_link(F.col("n"), F.col("room"), F.col("nb"), F.col("rb"), percent, F.least)
-        tests = (here.join(pivot, "key").where((F.col("component") != F.col("cb")) & near)
-                 .select("a", "b").distinct())
-        links = stage(links.unionByName(_links(tests, sets, percent)), "links")
-        # A pivot has met its whole region.
-        regions = here.join(main, "key", "left_semi").join(pivot.select("key", F.col("b").alias("a")), ["key", "a"], "left_anti").select("key", "a", "n", "room")
-        pivots *= 4
+    component = connected_components(_links(pairs, sets, percent).unionByName(_family_links(regions, sets, percent)))
     whole = (named.join(component, named["set"] == component["id"], "left")
              .select("_id", "n_shingles", F.coalesce("component", "set").alias("component")))
     least = whole.where("n_shingles > 0").groupBy("component").agg(F.min("_id").alias("component_id"))

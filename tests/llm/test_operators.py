@@ -35,17 +35,19 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "s", i) for i, t in enumerate(texts)], "doc_id long, text string, source string, n long").cache()
 
 
-def test_similar_texts_share_a_component(docs, texts):
+@pytest.mark.parametrize("block, pivots", [(1024, 32), (7, 2)])
+def test_similar_texts_share_a_component(docs, texts, monkeypatch, block, pivots):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
+    monkeypatch.setattr(ngram_join, "PIVOTS", pivots)
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
         sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if x and y and 100 * len(x & y) >= 75 * len(x | y)]
     least = list(range(len(sets)))
     for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 75 * len(x | y):
-                    least[a] = min(least[a], least[b])
+        for a, b in links:
+            least[a] = min(least[a], least[b])
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.join_similar(docs).collect()}
     assert found == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 

@@ -21,19 +21,32 @@ COPYRIGHT_LINE = r"(?im)^[\s#*/;-]*(?:copyright|©|\(c\))(?=[\s:(©]|$)(?=.*[0-9
 NO_TERM = r"(?U)[^\p{L}\p{N}]+"
 
 
-def canonical_license(text: Column) -> Column:
-    """Lower-case words with single spaces between, and one before and after."""
-    plain = F.regexp_replace(text, COPYRIGHT_LINE, "")
-    # Every word has a space of its own on both sides while spellings are replaced.
-    words = F.concat(F.lit("  "), F.regexp_replace(F.lower(plain), NO_TERM, "  "), F.lit("  "))
-    same = reduce(lambda t, w: F.replace(t, F.lit(f" {w[0].replace(' ', '  ')} "), F.lit(f" {w[1].replace(' ', '  ')} ")), EQUIVALENT_WORDS, words)
+def license_terms(text: Column) -> Column:
+    """The words of a text, each with a space of its own on both sides, without copyright lines."""
+    return F.concat(F.lit("  "), F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), NO_TERM, "  "), F.lit("  "))
+
+
+def canonical_terms(terms: Column) -> Column:
+    """Lower-case words in their canonical spelling, with single spaces between."""
+    same = reduce(lambda t, w: F.replace(t, F.lit(f" {w[0].replace(' ', '  ')} "), F.lit(f" {w[1].replace(' ', '  ')} ")), EQUIVALENT_WORDS, F.lower(terms))
     return F.trim(F.regexp_replace(same, " +", " "))
 
 
 def known_digests(licenses: DataFrame) -> DataFrame:
-    """(digest, license) of every known text, from rows (license, text)."""
-    canonical = licenses.select("license", canonical_license(F.col("text")).alias("_t")).where("_t != ''")
-    return canonical.select(F.sha2("_t", 256).alias("digest"), "license").distinct()
+    """(digest, license, length) of every known text, from rows (license, text)."""
+    canonical = licenses.select("license", canonical_terms(license_terms(F.col("text"))).alias("_t")).where("_t != ''")
+    return canonical.select(F.sha2("_t", 256).alias("digest"), "license", F.length("_t").alias("length")).distinct()
+
+
+def longest_variant(known: DataFrame) -> int:
+    """No text with more characters in its terms can have the canonical form of a known licence.
+
+    A canonical spelling is shorter than its variants by a known factor at most
+    (squared, as two rules can meet in one word), and terms have two spaces
+    around each word instead of one between.
+    """
+    shrinks = min(len(b) / len(a) for a, b in EQUIVALENT_WORDS) ** 2
+    return int(2 * (known.agg(F.max("length")).first()[0] or 0) / shrinks) + 4
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -51,7 +64,10 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id",
              .select(F.col(id_col).alias("_id"), F.explode(F.concat(
                  F.array(F.struct(F.lit(True).alias("whole"), F.col(text).alias("text"))),
                  F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))).alias("_unit"))
-             .select("_id", "_unit.whole", F.sha2(canonical_license(F.col("_unit.text")), 256).alias("digest")))
+             .select("_id", "_unit.whole", license_terms(F.col("_unit.text")).alias("terms"))
+             .where(F.length("terms") <= longest_variant(known))
+             # Never null, so that the join adds no filter that would compute the digest again.
+             .select("_id", "whole", F.coalesce(F.sha2(canonical_terms(F.col("terms")), 256), F.lit("")).alias("digest")))
     found = (units.join(known, "digest").groupBy("_id")
              .agg(F.sort_array(F.collect_set(F.when(F.col("whole"), F.col("license")))).alias("whole_text"),
                   F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices")))

@@ -20,7 +20,11 @@ of batch K is written to its own ``batch_id=K`` folder with overwrite, and
 batch K reads only the state of the batch before it, so a replayed batch
 rewrites identical rows and nothing is written twice. The score filter runs
 after the windows close, so every event advances event time whatever it scores.
-``finish()`` closes all windows at the end of a bounded input.
+``finish()`` closes all windows at the end of a bounded input. It leaves the state
+as it is and writes under ``final/``, for the last batch. When more events arrive
+and the stream goes on, the next batch takes up the open windows again, and that
+flush no longer counts: ``output()`` and ``final_counts()`` only use the one that
+follows the newest batch.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ from logsieve.functions import text as X
 from logsieve.operators import events as E
 from logsieve.sources.lexicons import Lexicons
 
-FINAL = "final"
+FINAL = "final/"   # what finish() writes stands below this folder
 
 
 @dataclass
@@ -130,17 +134,17 @@ class KeyErrorStream:
             judged.unpersist()
             parsed.unpersist()
 
-    def _emit(self, closed: DataFrame, batch, prev_batch) -> None:
-        self._write(closed, "groups", batch)
-        scored = E.scored_groups(self.spark.read.parquet(self.paths.out(f"groups/batch_id={batch}")),
+    def _emit(self, closed: DataFrame, batch, prev_batch, under: str = "") -> None:
+        self._write(closed, f"{under}groups", batch)
+        scored = E.scored_groups(self.spark.read.parquet(self.paths.out(f"{under}groups/batch_id={batch}")),
                                  self.model, self.lex)
         kept = E.kept(scored, self.threshold)
-        self._write(kept, "kept", batch)
-        kept_rows = self.spark.read.parquet(self.paths.out(f"kept/batch_id={batch}"))
-        self._write(E.key_error_rows(kept_rows), "key_errors", batch)
-        self._update_counts(kept_rows, batch, prev_batch)
+        self._write(kept, f"{under}kept", batch)
+        kept_rows = self.spark.read.parquet(self.paths.out(f"{under}kept/batch_id={batch}"))
+        self._write(E.key_error_rows(kept_rows), f"{under}key_errors", batch)
+        self._update_counts(kept_rows, batch, prev_batch, under)
 
-    def _update_counts(self, kept_rows: DataFrame, batch, prev_batch) -> None:
+    def _update_counts(self, kept_rows: DataFrame, batch, prev_batch, under: str) -> None:
         fresh = (kept_rows.filter(F.col("task_id").isNotNull())
                  .groupBy(X.fold(F.col("short_description")).alias("k"))
                  .agg(F.min("short_description").alias("defect"), F.count("message").alias("n")))
@@ -149,15 +153,15 @@ class KeyErrorStream:
             prev = self._read(f"defect_counts/batch_id={prev_batch}")
         merged = fresh if prev is None else (
             fresh.unionByName(prev).groupBy("k").agg(F.min("defect").alias("defect"), F.sum("n").alias("n")))
-        self._write(merged.select("k", "defect", F.col("n").cast("bigint").alias("n")), "defect_counts", batch)
+        self._write(merged.select("k", "defect", F.col("n").cast("bigint").alias("n")), f"{under}defect_counts", batch)
 
     def finish(self) -> None:
-        """End of a bounded input: close every open window (written as batch ``final``)."""
+        """End of a bounded input: close every open window. The stream can go on afterwards."""
         prev_batch, _ = self._previous_mark(1 << 62)
         opened = self._open_groups(prev_batch)
         if opened is None:
             return
-        self._emit(opened, FINAL, prev_batch)
+        self._emit(opened, prev_batch, prev_batch, FINAL)
 
     # ---- running it ------------------------------------------------------
     def start(self, source: DataFrame, available_now: bool = True):
@@ -176,18 +180,19 @@ class KeyErrorStream:
 
     # ---- results ---------------------------------------------------------
     def output(self, name: str) -> DataFrame:
-        """All rows written to one output, batches and the final flush together."""
+        """All rows of one output: those of the batches, and of the final flush if no batch followed it."""
         df = self._read(name)
         if df is None:
             raise ValueError(f"stream produced no {name!r} output")
-        return df
+        last, _ = self._previous_mark(1 << 62)
+        final = self._read(f"{FINAL}{name}/batch_id={last}")
+        return df if final is None else df.unionByName(final.withColumn("batch_id", F.lit(last)))
 
     def final_counts(self) -> DataFrame:
-        """Defect counts after the last batch (or the final flush)."""
-        final = self._read(f"defect_counts/batch_id={FINAL}")
-        if final is not None:
-            return final.select("defect", "n")
-        prev_batch, _ = self._previous_mark(1 << 62)
-        if prev_batch is None:
+        """Defect counts after the last batch, with the final flush if no batch followed it."""
+        last, _ = self._previous_mark(1 << 62)
+        if last is None:
             raise ValueError("stream produced no defect counts")
-        return self.spark.read.parquet(self.paths.out(f"defect_counts/batch_id={prev_batch}")).select("defect", "n")
+        final = self._read(f"{FINAL}defect_counts/batch_id={last}")
+        counts = self._read(f"defect_counts/batch_id={last}") if final is None else final
+        return counts.select("defect", "n")

@@ -158,6 +158,27 @@ def test_windows_close_on_watermark(spark, tmp_path):
     assert starts == [0, 10_000, 20_000, 20_000, 50_000]
 
 
+def test_stream_goes_on_after_finish(spark, tmp_path):
+    d = data_dir("sf0.001")
+    model, lex = stored_model(spark, d), lexicons(spark, d)
+    first = spark.createDataFrame([(0, _payload(1)), (1, _payload(12))], "seq long, payload string")
+    more = spark.createDataFrame([(2, _payload(13)), (3, _payload(40))], "seq long, payload string")
+    stopped, whole = (KeyErrorStream(spark, model, lex, str(tmp_path / n), threshold=0.0) for n in ("stopped", "whole"))
+    stopped.process_batch(first, 0)
+    stopped.finish()
+    assert [r.n for r in stopped.final_counts().collect()] == [2]
+    again = KeyErrorStream(spark, model, lex, str(tmp_path / "stopped"), threshold=0.0)
+    again.process_batch(more, 1)
+    again.finish()
+    for batch_id, batch in enumerate([first, more]):
+        whole.process_batch(batch, batch_id)
+    whole.finish()
+    # Windows at 0, 10 and 40 s; the second holds an event of each run.
+    assert sorted((r.window_start_ms - 1769990400000, r.events) for r in again.output("groups").collect()) == [(0, 1), (10_000, 2), (40_000, 1)]
+    assert [r.n for r in again.final_counts().collect()] == [3]
+    assert rows_of(again.output("key_errors")) == rows_of(whole.output("key_errors"))
+
+
 def test_log_shipping_resumes_after_restart(spark, tmp_path):
     from logsieve.plans.logs import ship_log_stream
     # Made-up log lines in two files; the second arrives after a restart.

@@ -14,6 +14,10 @@ distance of it joins its component, and only documents that are still apart
 become the next pivots. A region is settled when all its documents have been
 pivots or are connected, so large groups of near copies cost one comparison a
 document, and no link between components is missed.
+
+The symmetric difference of two sets bounds their distance. Short parity
+sketches give a lower bound of it, which rules out nearly all far pairs, so only
+the sets of pairs that may link are moved and compared in full.
 """
 
 from __future__ import annotations
@@ -35,6 +39,9 @@ SHINGLE = 5
 PERCENT = 75            # least similarity of a link
 COMMON = 1 << 19        # common shingles that all tasks know, at most
 SMALL_REGION = 8        # documents that are compared pair by pair
+SKETCH = 1024           # bits that stand for a set when far pairs are ruled out
+SLICE = 1024            # members of a region that are compared in one group, about
+GROWTH = 16             # how many times more pivots each pass takes
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -184,17 +191,53 @@ def _merge_equal_regions(regions: DataFrame) -> DataFrame:
             .agg(F.max("n").alias("n"), F.max("room").alias("room")))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    pairs = stage(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    sets = sets.join(ids, "id", "left_semi")
+def _may_link(n, sketch, other_n, other_sketch, percent: int):
+    """False only if the sketches prove that two sets are too far apart.
+
+    Every shingle that only one of the sets holds flips one bit, so at least as
+    many shingles differ as bits do.
+    """
+    differ = sum(F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH // 64))
+    return differ * (100 + percent) <= (n + other_n) * (100 - percent)
+
+
+def _links(pairs: DataFrame, docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough. Only the texts of these pairs are read again."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    holders = named.join(ids, "set", "left_semi").groupBy("set").agg(F.min("_id").alias("holder")).select("holder").distinct()
+    texts = docs.join(holders, F.col("_id").eqNullSafe(F.col("holder")), "left_semi")
+    sets = stage(_map_sets(texts, lambda _, sets: _set_columns(sets), "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
     shared = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
             .where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b"))
 
 
+def _pivot_tests(here: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(pairs of a pivot and a member of its region that may link, the members that have yet to be pivots).
+
+    ``here`` has the members of each region with their components. Members of a
+    region's largest component need not be pivots, since all others meet them.
+    About ``pivots`` of the others are taken, at least one. Members are compared
+    in slices, so that a large region keeps many tasks busy.
+    """
+    by_size = F.struct("size", "component")
+    open_regions = (here.groupBy("key", "component").agg(F.count("*").alias("size"), F.min("a").alias("least")).groupBy("key")
+                    .agg(F.max_by("component", by_size).alias("main"), F.min_by("least", by_size).alias("first"),
+                         F.sum("size").alias("members"), F.max("size").alias("largest"), F.count("*").alias("parts"))
+                    .where("parts > 1").withColumn("slices", F.expr(f"members div {SLICE} + 1")))
+    chosen = (F.col("component") != F.col("main")) & (
+        (F.col("a") == F.col("first")) | (F.pmod(F.xxhash64("a"), F.col("members") - F.col("largest")) < pivots - 1))
+    here = stage(here.join(open_regions, "key").withColumn("pivot", chosen).withColumn("slice", F.pmod(F.xxhash64("a", F.lit(1)), "slices"))
+                 .select("key", "a", "n", "room", "sketch", "component", "pivot", "slice", "slices"), "regions")
+    pivot = here.where("pivot").select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), F.col("a").alias("b"), F.col("n").alias("nb"),
+                                       F.col("room").alias("rb"), F.col("sketch").alias("sb"), F.col("component").alias("cb"))
+    near = (_can_link(F.col("n"), F.col("room"), F.col("nb"), F.col("rb"), percent, F.least)
+            & _may_link(F.col("n"), F.col("sketch"), F.col("nb"), F.col("sb"), percent))
+    tests = here.join(pivot, ["key", "slice"]).where((F.col("component") != F.col("cb")) & near)
+    return tests.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), here
+
+
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", percent: int = PERCENT,
                  common: int = COMMON) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
@@ -208,38 +251,30 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pe
     """
     docs = docs.select(F.col(id_col).alias("_id"), F.col(text).cast("string").alias("_text"))
     kind = dict(docs.dtypes)["_id"]
-    named = stage(_map_sets(docs, lambda part, sets: (part.column("_id"), [set_id(s) for s in sets], [len(s) for s in sets]),
-                            f"_id {kind}, set long, n_shingles long"), "shingle-sets")
+    named = stage(_map_sets(docs, lambda part, sets: (part.column("_id"), [set_id(s) for s in sets], [len(s) for s in sets], _sketches(sets)),
+                            f"_id {kind}, set long, n_shingles long, sketch array<long>"), "shingle-sets")
     found = stage(_regions(docs, _common_shingles(docs, common), percent), "regions")
-    pairs = found.where("b is not null").select("a", "b").distinct()
-    regions = stage(_merge_equal_regions(found.where("b is null")), "regions")
-
-    # Only sets that share a region with another one are needed from here on.
-    needed = pairs.select("a").union(pairs.select("b")).union(regions.select("a")).distinct()
-    texts = named.groupBy(F.col("set").alias("a")).agg(F.min("_id").alias("_id")).join(needed, "a", "left_semi").select("_id")
-    sets = stage(_map_sets(docs.join(texts, "_id", "left_semi"), lambda _, sets: _set_columns(sets), "id long, shingles array<long>"), "sets")
-    links = stage(_links(pairs, sets, percent), "links")
-    pivots = 1
+    sketches = named.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    one, other = (sketches.select(F.col("set").alias(c), F.struct("n", "sketch").alias(f"of_{c}")) for c in ("a", "b"))
+    tests = (found.where("b is not null").select("a", "b").distinct().join(one, "a").join(other, "b")
+             .where(_may_link(F.col("of_a.n"), F.col("of_a.sketch"), F.col("of_b.n"), F.col("of_b.sketch"), percent)).select("a", "b"))
+    regions = (_merge_equal_regions(found.where("b is null")).drop("n")
+               .join(sketches.withColumnRenamed("set", "a"), "a").select("key", "a", "n", "room", "sketch"))
+
+    here, pivots = regions.withColumn("component", F.col("a")), 1
+    component = links = None
     while True:
+        more, here = _pivot_tests(here, pivots, percent)
+        if links is not None and here.isEmpty():
+            break  # every region is settled: its documents were all pivots or are connected
+        tests = stage((more if links is not None else tests.unionByName(more)).distinct(), "pairs")
+        new = _links(tests, docs, named, percent)
+        links = new if component is None else new.unionByName(component.select(F.col("id").alias("a"), F.col("component").alias("b")))
         component = connected_components(links)
-        here = stage(regions.join(component, regions["a"] == component["id"], "left")
-                     .select("key", "a", "n", "room", F.coalesce("component", "a").alias("component")), "regions")
-        # A region whose documents are all connected is settled.
-        main = (here.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
-                .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-        apart = here.join(main, "key").where("component != main")
-        order = Window.partitionBy("key").orderBy("a")
-        pivot = stage(apart.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= pivots)
-                      .select("key", F.col("a").alias("b"), F.col("n").alias("nb"), F.col("room").alias("rb"), F.col("component").alias("cb")), "pivots")
-        if pivot.isEmpty():
-            break
-        near = _can_link(F.col("n"), F.col("room"), F.col("nb"), F.col("rb"), percent, F.least)
-        tests = (here.join(pivot, "key").where((F.col("component") != F.col("cb")) & near)
-                 .select("a", "b").distinct())
-        links = stage(links.unionByName(_links(tests, sets, percent)), "links")
         # A pivot has met its whole region.
-        regions = here.join(main, "key", "left_semi").join(pivot.select("key", F.col("b").alias("a")), ["key", "a"], "left_anti").select("key", "a", "n", "room")
-        pivots *= 4
+        here = (here.where("not pivot").select("key", "a", "n", "room", "sketch").join(component, F.col("a") == component["id"], "left")
+                .select("key", "a", "n", "room", "sketch", F.coalesce("component", "a").alias("component")))
+        pivots *= GROWTH
     whole = (named.join(component, named["set"] == component["id"], "left")
              .select("_id", "n_shingles", F.coalesce("component", "set").alias("component")))
     least = whole.where("n_shingles > 0").groupBy("component").agg(F.min("_id").alias("component_id"))
@@ -248,6 +283,13 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pe
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("_id")).alias("component_id")))
 
 
+def _sketches(sets: list[np.ndarray]) -> pa.Array:
+    """For each set, the parity of its shingles in each of SKETCH classes, as 64-bit words."""
+    bits = [np.packbits(np.bincount((s % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2 == 1) for s in sets]
+    words = np.concatenate(bits).view(np.int64) if bits else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH // 64)), pa.array(words))
+
+
 def _set_columns(sets: list[np.ndarray]) -> tuple[list[int], pa.Array]:
     found = _distinct(sets)
     ends = np.cumsum([0, *map(len, found.values())]).astype(np.int32)

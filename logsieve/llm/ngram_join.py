@@ -202,14 +202,18 @@ def _may_link(n, sketch, other_n, other_sketch, percent: int):
 
 
 def _links(pairs: DataFrame, docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough. Only the texts of these pairs are read again."""
+    """The pairs (a, b) whose sets are similar enough.
+
+    Only the texts of these pairs are read again. Their ids are stored first, so
+    that Spark knows how few they are before it decides to shuffle any text.
+    """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    holders = named.join(ids, "set", "left_semi").groupBy("set").agg(F.min("_id").alias("holder")).select("holder").distinct()
+    holders = stage(named.join(ids, "set", "left_semi").groupBy("set").agg(F.min("_id").alias("holder")).select("holder").distinct(), "holders")
     texts = docs.join(holders, F.col("_id").eqNullSafe(F.col("holder")), "left_semi")
     sets = stage(_map_sets(texts, lambda _, sets: _set_columns(sets), "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
     shared = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
+    others = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")).join(pairs.select("b"), "b", "left_semi")
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a").join(others, "b")
             .where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b"))
 
 
@@ -235,7 +239,8 @@ def _pivot_tests(here: DataFrame, pivots: int, percent: int) -> tuple[DataFrame,
     near = (_can_link(F.col("n"), F.col("room"), F.col("nb"), F.col("rb"), percent, F.least)
             & _may_link(F.col("n"), F.col("sketch"), F.col("nb"), F.col("sb"), percent))
     tests = here.join(pivot, ["key", "slice"]).where((F.col("component") != F.col("cb")) & near)
-    return tests.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), here
+    swap = F.col("pivot") & (F.col("a") > F.col("b"))  # two pivots meet twice
+    return tests.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(swap, F.col("a")).otherwise(F.col("b")).alias("b")), here
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", percent: int = PERCENT,

@@ -1,16 +1,17 @@
 """Scoring texts with a class-based bigram model.
 
-Exchange clustering puts frequent words into classes: each word in turn moves to
-the class that makes the corpus most likely. A token's probability is that of
-its class after the class before it, times that of the word in its class.
+Every word of the corpus belongs to a class. A token's probability is that of its
+class after the class before it, times that of the word in its class.
 
-Word counts cover the whole corpus. The most frequent words are sent to all
-tasks, a table of bounded size; the counts of all others are joined to the
-tokens that need them.
+Exchange clustering of the most frequent words gives the classes a start: each
+word in turn moves to the class that makes the corpus most likely. Then all words
+take part, in sweeps over the corpus: the classes beside each word are counted,
+and it takes the class in which these neighbours are most likely.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,15 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.frequent import most_frequent
 from logsieve.llm.staging import stage
 from logsieve.llm.words import batch_slices, word_hashes
 from logsieve.sources.tables import read_table
 
-FREQUENT = 1 << 18      # words that all tasks hold, at most
-CLUSTERED = 2048        # words that are clustered, the most frequent ones
+BLOCK_WORDS = 1 << 22   # words that a task holds at once
+CLUSTERED = 2048        # most frequent words, which give the classes a start
 CLASSES = 64
-SWEEPS = 8              # over the clustered words
+SWEEPS = 8              # over these words
+CORPUS_SWEEPS = 3       # over all words
 PSEUDO = 0.1            # count added to every word, and to one unknown word
 BACK_OFF = 20.0         # weight of the class's overall share after each class
 END = np.uint64(0)      # token after the last word of a text
@@ -100,88 +101,170 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndar
     return of
 
 
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, sorted by ``word``, cut only where a word ends."""
+    held = []
+    for batch in batches:
+        words = batch.column("word").to_numpy()
+        cut = int(np.searchsorted(words, words[-1])) if len(words) else 0
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, finish, schema: str, block_words: int) -> DataFrame:
+    """``finish`` of (batch, row of each token, token, its value) over the texts of ``docs``.
+
+    A value is a word's count times ``every`` plus its class; a word that is not
+    in ``words`` has no count and the last class. The words are looked up in
+    blocks of about ``block_words``, each sent to all tasks.
+    """
+    blocks = -(-n_words // block_words) or 1
+    docs = docs.withColumn("_values", F.array().cast("array<long>"))
+    for i in range(blocks):
+        block = words.where(F.pmod("word", F.lit(blocks)) == i).select("word", (F.col("n") * every + F.col("class")).alias("value")).toArrow()
+        hashes = block["word"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        sent = docs.sparkSession.sparkContext.broadcast((hashes[order], block["value"].to_numpy()[order]))
+
+        def look_up(batches, sent=sent):
+            hashes, known = sent.value
+            for batch in batches:
+                for part in batch_slices(batch, "_text", 1 << 24):
+                    row, tokens = tokens_of(part.column("_text"))
+                    values = part.column("_values").flatten().to_numpy()
+                    if not len(values):
+                        values = np.full(len(tokens), every - 1)
+                    at = find(hashes, tokens)
+                    yield part, row, tokens, np.where(at < len(hashes), np.append(known, 0)[at], values)
+
+        def keep(batches, look_up=look_up):
+            for part, row, _, values in look_up(batches):
+                ends = np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows))).astype(np.int32)
+                found = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+                yield pa.RecordBatch.from_arrays([found if c == "_values" else part.column(c) for c in part.schema.names], part.schema.names)
+
+        if i < blocks - 1:  # one block in a task's memory at a time
+            docs = stage(docs.mapInArrow(keep, docs.schema), "word-values")
+    return docs.mapInArrow(lambda batches: finish(look_up(batches)), schema)
+
+
+def _matrix(pairs: DataFrame, size: int) -> np.ndarray:
+    """The sums of rows (pair, n), of which there are at most ``size`` squared, as a square table."""
+    counted = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size * size)
+    table[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+    return table.reshape(size, size)
+
+
+def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_words: int) -> DataFrame:
+    """(word, n, class) with the class that suits each word's neighbours best, given the present classes."""
+    sides = 2 * every   # a neighbour is a class before the word, or ``every`` plus one after it
+
+    def neighbours(parts):
+        for _, _, tokens, values in parts:
+            of = values % every
+            found, at = np.unique(tokens, return_inverse=True)
+            value = np.empty(len(found), np.int64)
+            value[at] = values
+            # A slice ends with END, which also stands before its first word.
+            keys, n = np.unique(np.concatenate([at * sides + np.roll(of, 1), at * sides + every + np.roll(of, -1)]), return_counts=True)
+            ends = np.searchsorted(keys, np.arange(len(found) + 1) * sides).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(value),
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(n * sides + keys % sides))], ["word", "value", "near"])
+
+    def class_pairs(batches):
+        for batch in batches:
+            near = batch.column("near")
+            of = np.repeat(batch.column("value").to_numpy() % every, np.diff(near.offsets.to_numpy()))
+            n, side = np.divmod(near.flatten().to_numpy(), sides)
+            before = side < every
+            table = np.bincount(side[before] * every + of[before], n[before], every * every).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table)), pa.array(table[table > 0])], ["pair", "n"])
+
+    near = stage(_read_tokens(docs, words, n_words, every, neighbours, "word long, value long, near array<long>", block_words), "word-neighbours")
+    after = _matrix(near.mapInArrow(class_pairs, "pair long, n long"), every)
+    beside = np.stack([after.T, after], axis=1)     # by class: what stands before it, and after it
+    share = beside.sum(axis=0) / max(after.sum(), 1)
+    with np.errstate(divide="ignore"):
+        logs = np.log((beside + BACK_OFF * share) / (beside.sum(axis=2, keepdims=True) + BACK_OFF))
+    # Neighbours of a class that never occurs do not occur either.
+    logs = np.where(np.isfinite(logs), logs, 0).reshape(every, sides)[:-1]
+
+    def choose(batches):
+        for table in _grouped(batches):
+            word, near = table["word"].to_numpy(), table["near"].combine_chunks()
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[:len(word)])
+            at = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
+            n, side = np.divmod(near.flatten().to_numpy(), sides)
+            at = np.repeat(at, np.diff(near.offsets.to_numpy()))
+            counts = np.bincount(at * sides + side, n, len(first) * sides).reshape(-1, sides)
+            yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(table["value"].to_numpy()[first] // every),
+                                              pa.array((counts @ logs.T).argmax(axis=1))], ["word", "n", "class"])
+
+    return stage(near.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, n long, class long"), "word-classes")
+
+
 @dataclass
 class ClassModel:
-    """Frequent words with their classes and log probabilities. The last class holds all other words."""
+    """What is known of the classes. The last one holds the words that training has not seen."""
 
-    words: np.ndarray       # sorted hashes
-    of: np.ndarray          # class of each word, then that of all others
-    in_class: np.ndarray    # log10 probability of each word in its class, then 0
-    base: np.ndarray        # log10 probability of each word alone, then 0
+    mass: np.ndarray        # tokens of each class
     follows: np.ndarray     # log10 probability of a class after another
     n_tokens: int           # in training
     n_words: int
-    other_mass: float       # smoothed count of all other words, the unknown one included
-
-    def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Adds up what is known here; ``rare`` lists the tokens that still need their counts."""
-        row, tokens = tokens_of(batch.column("_text"))
-        at = find(self.words, tokens)
-        of = self.of[at]
-        before = np.append(self.of[find(self.words, np.array([END]))], of[:-1])
-        score, n = self.follows[before, of] + self.in_class[at], batch.num_rows
-        rare = at == len(self.words)
-        ends = np.append(0, np.cumsum(np.bincount(row[rare], minlength=n))).astype(np.int32)
-        total = np.bincount(row, minlength=n)
-        return pa.RecordBatch.from_arrays(
-            [batch.column("_id"), pa.array(total), pa.array(total - np.diff(ends)), pa.array(np.bincount(row, self.base[at], n)),
-             pa.array(np.bincount(row, score, n)), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))],
-            ["_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-
-def train_class_model(docs: DataFrame, text: str = "text", frequent: int = FREQUENT, clustered: int = CLUSTERED,
-                      classes: int = CLASSES) -> tuple[ClassModel, DataFrame]:
-    """The model, and the stored counts (word, n) of all words of ``docs``."""
+    block_words: int        # words that a task holds at once
+
+    def score(self, part: pa.RecordBatch, row: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        n, of = np.divmod(values, len(self.mass))
+        base = np.log10((n + PSEUDO) / (self.n_tokens + PSEUDO * (self.n_words + 1)))
+        score = self.follows[np.roll(of, 1), of] + np.log10(np.where(n > 0, n, self.mass[-1]) / self.mass[of])
+        total = lambda x=None: pa.array(np.bincount(row, x, part.num_rows))
+        return pa.RecordBatch.from_arrays([part.column("_id"), total(), pa.array(np.bincount(row[n > 0], minlength=part.num_rows)), total(base), total(score)],
+                                          ["_id", "n_tokens", "n_known", "base_score", "score"])
+
+
+def train_class_model(docs: DataFrame, text: str = "text", clustered: int = CLUSTERED, classes: int = CLASSES,
+                      block_words: int = BLOCK_WORDS) -> tuple[ClassModel, DataFrame]:
+    """The model, and the stored table (word, n, class) of all words of ``docs``."""
     docs = docs.select(F.col(text).cast("string").alias("_text"))
     counts = stage(_count_up(docs, lambda texts: tokens_of(texts)[1], "word"), "word-counts")
-    n_tokens, n_words, top = most_frequent(counts, frequent)
-    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float)
-    order = np.argsort(words)
-    words, n = words[order], n[order]
+    n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
 
-    most = np.sort(np.lexsort((words, -n))[:clustered])
-    m = len(most)
-    sent = docs.sparkSession.sparkContext.broadcast(words[most])
+    most = np.sort(counts.orderBy(F.desc("n"), "word").limit(clustered).toArrow()["word"].to_numpy().view(np.uint64))
+    m, every = len(most), classes + 1
+    sent = docs.sparkSession.sparkContext.broadcast(most)
 
     def pairs(texts):
         at = find(sent.value, tokens_of(texts)[1])
-        return at[:-1] * (m + 1) + at[1:]
-
-    counted = _count_up(docs, pairs, "pair").toArrow()   # at most (clustered + 1) ** 2 rows
-    bigrams = np.zeros((m + 1) ** 2)
-    bigrams[counted["pair"].to_numpy()] = counted["n"].to_numpy()
-    clusters = exchange(bigrams.reshape(m + 1, m + 1), classes)
-
-    # Words that are too rare for their neighbours to tell much form classes by how frequent they are.
-    of = np.append(classes + np.floor(np.log2(np.maximum(n, 1)) / 2).astype(np.int64), 0)
-    of[most] = clusters[:-1]
-    of[-1] = of.max() + 1
-    every = int(of[-1]) + 1
-    pseudo = PSEUDO * (n_words - len(n) + 1)
-    other_mass = n_tokens - n.sum() + pseudo
-    mass = np.bincount(of[:-1], n, every)
-    mass[-1] = other_mass
-    table = docs.sparkSession.sparkContext.broadcast((words, of))
-
-    def class_pairs(texts):
-        words, of = table.value
-        c = of[find(words, tokens_of(texts)[1])]
-        return c[:-1] * every + c[1:]
-
-    counted = _count_up(docs, class_pairs, "pair").toArrow()
-    after = np.zeros(every * every)
-    after[counted["pair"].to_numpy()] = counted["n"].to_numpy()
-    after = after.reshape(every, every)
-    after[:, -1] += after.sum(axis=1) * pseudo / max(n_tokens, 1)   # an unknown word may follow any class
+        return np.roll(at, 1) * (m + 1) + at
+
+    of = exchange(_matrix(_count_up(docs, pairs, "pair"), m + 1), classes)
+    start = docs.sparkSession.createDataFrame(pa.table({"word": most.view(np.int64), "class": of[:-1].astype(np.int64)}))
+    words = counts.join(F.broadcast(start), "word", "left").select("word", "n", F.coalesce("class", F.lit(classes)).alias("class"))
+    for _ in range(CORPUS_SWEEPS):
+        words = _sweep(docs, words, n_words, every, block_words)
+
+    def class_pairs(parts):
+        for _, _, _, values in parts:
+            of = values % every
+            table = np.bincount(np.roll(of, 1) * every + of, minlength=every * every)
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table)), pa.array(table[table > 0])], ["pair", "n"])
+
+    after = _matrix(_read_tokens(docs, words, n_words, every, class_pairs, "pair long, n long", block_words), every)
+    mass = after.sum(axis=0)
+    mass[-1] = PSEUDO
+    after[:, -1] += after.sum(axis=1) * PSEUDO / max(n_tokens, 1)   # an unknown word may follow any class
     follows = (after + BACK_OFF * mass / mass.sum()) / (after.sum(axis=1, keepdims=True) + BACK_OFF)
     with np.errstate(divide="ignore"):  # classes without words never occur
         follows = np.log10(follows)
-    return ClassModel(words, of, np.append(np.log10(n / mass[of[:-1]]), 0.0),
-                      np.append(np.log10((n + PSEUDO) / (n_tokens + PSEUDO * (n_words + 1))), 0.0),
-                      follows, n_tokens, n_words, other_mass), counts
+    return ClassModel(mass, follows, n_tokens, n_words, block_words), words
 
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, base_score, score, perplexity) for every row of ``docs``.
 
     ``score`` is the model's log10 probability of the whole text and its end,
@@ -189,27 +272,15 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: s
     the tokens that occur in training. A null or empty text is only its end.
     Repeated rows stay.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.select(F.col(id_col).alias("_id"), F.col(text).cast("string").alias("_text"))
 
-    def score(batches):
-        for batch in batches:
-            for part in batch_slices(batch, "_text"):
-                yield sent.value.score(part)
-
-    # The row number is stored, so both sides of the join below see the same one.
-    scored = stage(kept.mapInArrow(score, f"_id {dict(kept.dtypes)['_id']}, n_tokens long, n_known long, base_score double, "
-                                          "score double, rare array<long>")
-                   .withColumn("_row", F.monotonically_increasing_id()), "text-scores")
-    n = F.coalesce("n", F.lit(0))
-    rare = (scored.select("_row", F.explode("rare").alias("word")).groupBy("_row", "word").agg(F.count("*").alias("_times"))
-            .join(counts, "word", "left").groupBy("_row")
-            .agg(F.sum(F.when(n > 0, F.col("_times")).otherwise(0)).alias("_known"),
-                 F.sum(F.col("_times") * F.log10((n + PSEUDO) / (model.n_tokens + PSEUDO * (model.n_words + 1)))).alias("_base"),
-                 F.sum(F.col("_times") * F.log10((n + PSEUDO) / F.lit(float(model.other_mass)))).alias("_score")))
-    add = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return (scored.drop("rare").join(rare, "_row", "left")
-            .select(F.col("_id").alias(id_col), "n_tokens", add("n_known", "_known"), add("base_score", "_base"), add("score", "_score"))
+    def score(parts):
+        for part, row, _, values in parts:
+            yield model.score(part, row, values)
+
+    return (_read_tokens(kept, words, model.n_words, len(model.mass), score,
+                         f"_id {dict(kept.dtypes)['_id']}, n_tokens long, n_known long, base_score double, score double", model.block_words)
+            .withColumnRenamed("_id", id_col)
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
 
 
@@ -217,7 +288,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a model of nine tenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model, counts = train_class_model(docs.where(~held_out))
-    return (score_texts(docs, model, counts)
+    model, words = train_class_model(docs.where(~held_out))
+    return (score_texts(docs, model, words)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(int(model.n_tokens)).cast("long").alias("train_tokens"),
                     "base_score", "score", "perplexity"))

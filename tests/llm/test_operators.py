@@ -147,6 +147,18 @@ def test_held_out_texts_are_judged_and_predicted(spark):
     weights = quality.train_quality(train.drop("quality"), train.select("doc_id", "quality"))
     scored = quality.score_quality(df, weights).where(quality.fold("doc_id") == 0).where("doc_id < 900").collect()
     assert sum((r.score >= 0.5) == r.quality for r in scored) >= 0.95 * len(scored)
-    model, counts = class_model.train_class_model(train, clustered=32, classes=4, frequent=30)
+    model, counts = class_model.train_class_model(train, clustered=32, classes=4, block_words=30)
     for r in class_model.score_texts(df, model, counts).collect():
         assert np.isfinite(r.score) and r.n_tokens == len((dict((a, b) for a, b, _ in rows)[r.doc_id] or "").split()) + 1
+
+
+def test_rare_words_get_the_class_of_their_neighbours(spark):
+    rows = [(i, f"a b x{i // 2} a b e a b" if i % 4 < 2 else f"c d x{i // 2} c d f c d") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([(0, "a b x0 a b"), (1, "a b x1 a b")], "doc_id long, text string")
+    got = []
+    for block in (150, 1 << 20):  # two blocks, and one
+        model, words = class_model.train_class_model(df, clustered=7, classes=9, block_words=block)
+        got.append([r.score for r in class_model.score_texts(tests, model, words).orderBy("doc_id").collect()])
+    assert got[0] == pytest.approx(got[1])
+    assert got[0][0] > got[0][1] + 1    # x1 stands between c and d in training

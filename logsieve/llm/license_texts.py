@@ -1,6 +1,9 @@
-"""Known licence texts, as (SPDX id, text). Notices and short licences, quoted whole."""
+"""Known licence texts, as (SPDX id, text): notices and short licences, and the full texts in the folder ``licenses``."""
 
-LICENSE_TEXTS = [
+import re
+from importlib.resources import files
+
+NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License."),
@@ -33,12 +36,38 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE."""),
 ]
 
+
+def _bsd_variants(text: str) -> list[tuple[str, str]]:
+    """The BSD licences with three and two clauses, for the university and for any holder, with and without clause numbers."""
+    holder = (text.replace("the University", "the copyright holder").replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND")
+              .replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR"))
+    three = [text, holder]
+    both = [("BSD-3-Clause", t) for t in three] + [("BSD-2-Clause", re.sub(r"(?ms)^3\..*?permission\.$", "", t)) for t in three]
+    return both + [(name, re.sub(r"(?m)^\d\.", "", t)) for name, t in both]
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """The texts of the folder, also without the appendix on how to apply them, and with its form for the holder filled in."""
+    out = []
+    for file in sorted(files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        if name == "BSD-3-Clause":
+            out += _bsd_variants(text)
+            continue
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        filled = re.sub(r"(?m)^ *Copyright \[yyyy\].*$", "", text)
+        out += [(name, t) for t in dict.fromkeys([text, filled, terms, terms + end])]
+    return out
+
+
+LICENSE_TEXTS = NOTICES + _full_texts()
+
 # Spellings that count as the same word, as (variant, canonical form).
 EQUIVALENT_WORDS = [
     ("acknowledgement", "acknowledgment"), ("analogue", "analog"), ("analyse", "analyze"), ("artefact", "artifact"),
     ("authorisation", "authorization"), ("authorised", "authorized"), ("calibre", "caliber"), ("cancelled", "canceled"),
     ("catalogue", "catalog"), ("centre", "center"), ("copyright holder", "copyright owner"), ("favour", "favor"),
-    ("favourite", "favorite"), ("fulfil", "fulfill"), ("initialise", "initialize"), ("labour", "labor"),
+    ("favourite", "favorite"), ("fulfil", "fulfill"), ("https", "http"), ("initialise", "initialize"), ("labour", "labor"),
     ("licence", "license"), ("licenced", "licensed"), ("non commercial", "noncommercial"), ("organisation", "organization"),
     ("per cent", "percent"), ("practise", "practice"), ("programme", "program"), ("recognise", "recognize"),
     ("sub license", "sublicense"), ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"),

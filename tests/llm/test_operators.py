@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -123,6 +124,19 @@ def test_licences_are_found_in_other_spellings(spark):
     assert got == {0: (["MIT"], ["MIT"]), 1: ([], ["CC-BY-4.0"]), 2: ([], []), 3: ([], []), 4: ([], [])}
 
 
+def test_whole_licence_files_are_found(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in files("logsieve.llm").joinpath("licenses").iterdir()}
+    mit = next(t for name, t in license_scan.LICENSE_TEXTS if name == "MIT" and len(t) > 500)
+    rows = [*texts.items(), ("MIT", "MIT License\n\nCopyright (c) 2020 A. Person\n\n" + mit), ("MIT", "The MIT License (MIT)\n" + mit),
+            ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A. Person")),
+            ("GPL-3.0-only", texts["GPL-3.0-only"].split("How to Apply")[0].replace("https:", "http:")),
+            ("BSD-3-Clause", "BSD 3-Clause License\n\n" + texts["BSD-3-Clause"])]
+    df = spark.createDataFrame([(i, name, t) for i, (name, t) in enumerate(rows)], "doc_id long, name string, text string")
+    known = spark.createDataFrame(license_scan.LICENSE_TEXTS, "license string, text string")
+    got = {r.doc_id: r.whole_text for r in license_scan.scan_licenses(df, known).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(rows)}
+
+
 def test_most_true_neighbours_are_found(spark):
     v = np.random.default_rng(2).standard_normal((3000, 32)).round(3)
     v[5] = v[50]

@@ -25,22 +25,32 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return score_quality(docs, weights, out="_score").where(F.col("_score") >= THRESHOLD).drop("_score")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, a key of each row's own. It is stored, so that all readers see the same one."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = join_similar(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the document with the smallest id of each group of near copies. A null id comes last."""
+    keyed = with_row_keys(docs)
+    groups = join_similar(keyed, "_row").select("_row", "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("first"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that hold a passage of a benchmark item."""
-    hit = find_passages(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    hit = find_passages(keyed, read_table(spark, folder, "benchmark"), "_row").where("n_hit > 0").select("_row")
+    return keyed.join(hit, "_row", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the documents that the mix takes, with how often it takes them."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    return docs.drop("copies").join(taken, "doc_id").select(*[c for c in docs.columns if c != "copies"], "copies")
+    keyed = with_row_keys(docs.drop("copies"))
+    taken = mix_sources(keyed, keep=("_row",)).where("copies > 0").select("_row", "copies")
+    return keyed.join(taken, "_row").select(*[c for c in docs.columns if c != "copies"], "copies")
 
 
 STAGES = [

@@ -56,18 +56,18 @@ def _boundary(sums: DataFrame, budget: DataFrame, keys: list[str], bucket: str)
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
-                weights=WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS) -> DataFrame:
-    """(id, source, size, source_size, target, copies, taken) for every row of ``docs``.
+                weights=WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, source, size, source_size, target, copies, taken) for every row of ``docs``, and the columns ``keep``.
 
     ``size`` counts words (a null or empty text has none), ``copies`` is how
     often the mix takes the document and ``taken`` the words that makes. The
-    choice depends on the id alone, so reruns agree, and rows that repeat an id
-    are taken or left together. Each source comes as near to its target as its
+    choice depends on the id alone (on the text where the id is null), so reruns
+    agree, and rows that repeat an id are taken or left together. Each source comes as near to its target as its
     last document allows.
     """
-    h = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(11)), 4)          # 60 bits
+    h = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text)), F.lit(11)), 4)          # 60 bits
     sized = stage(docs.select(F.col(id_col).alias("_id"), F.col(source).alias("source"), h.alias("_h"),
-                              F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
+                              F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *keep), "mix-sizes")
     targets = source_targets(sized, weights, share, most)
     # Null sources need an equality of their own; a struct compares as one value.
     key = F.coalesce(F.concat(F.lit("s"), "source"), F.lit("n"))
@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sou
     return (rows.join(plan.drop("source", "_left").join(cut, "_s", "left"), "_s")
             .withColumn("copies", copies.cast("int"))
             .select(F.col("_id").alias(id_col), "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+                    (F.col("copies") * F.col("size")).alias("taken"), *keep))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.decontamination import find_passages
+from logsieve.llm.decontamination import WINDOW, find_passages
 from logsieve.llm.mixing import mix_sources
 from logsieve.llm.ngram_join import join_similar
 from logsieve.llm.quality import THRESHOLD, score_quality, train_quality
@@ -40,9 +40,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops the documents that hold a passage of a benchmark item."""
+    """Drops the documents that hold a passage of a benchmark item.
+
+    The passages must fill a run of at least ``WINDOW`` words or more than half of
+    the document: an item of a word or two says nothing about a text that happens to use it.
+    """
     keyed = with_row_keys(docs)
-    hit = find_passages(keyed, read_table(spark, folder, "benchmark"), "_row").where("n_hit > 0").select("_row")
+    found = find_passages(keyed, read_table(spark, folder, "benchmark"), "_row")
+    long = F.exists("spans", lambda span: span["end"] - span["first"] >= WINDOW)
+    hit = found.where(long | (2 * F.col("n_hit") > F.col("n_words"))).select("_row")
     return keyed.join(hit, "_row", "left_anti").select(docs.columns)
 
 

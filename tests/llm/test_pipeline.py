@@ -22,3 +22,10 @@ def test_documents_without_an_id_of_their_own_stay(spark, folder):
     for step in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_benchmark_texts, corpus_pipeline.mix_to_weights):
         docs = step(spark, docs, folder)
         assert sorted(map(str, (tuple(r)[:3] for r in docs.collect()))) == sorted(map(str, rows))
+
+
+def test_a_short_benchmark_item_drops_only_texts_that_consist_of_it(spark, folder):
+    passage = " ".join(f"b{i}" for i in range(1, 11))
+    rows = [(1, "they said yes and went home", "s"), (2, "Yes!", "s"), (3, "long " * 50 + passage, "s"), (4, passage[:-4], "s"), (5, None, "s")]
+    kept = corpus_pipeline.drop_benchmark_texts(spark, spark.createDataFrame(rows, SCHEMA), folder)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5]

@@ -99,7 +99,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
 
     Nearness is the cosine in double precision; equal ones rank by id. A query
     is never its own neighbour. Rows that repeat an id count once, with the
-    nearer vector (a repeated query id, with its smallest). Rows with a null id,
+    nearer vector (a repeated query id, with its smallest usable one). Rows with a null id,
     and vectors that are null, empty, zero or hold null or non-finite numbers,
     take no part. All vectors must have the same length. ``share`` is the part
     of each slice that is compared exactly: more finds more of the true
@@ -107,7 +107,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     """
     spark = vectors.sparkSession
     kept = lambda df: df.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("_id"), F.col(vector).alias("_v"))
-    asked = stage(kept(queries).groupBy("_id").agg(F.min("_v").alias("_v")), "queries")
+    finite = F.forall("_v", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    asked = stage(kept(queries).where(finite & F.exists("_v", lambda x: x != 0)).groupBy("_id").agg(F.min("_v").alias("_v")), "queries")
     blocks = -(-asked.count() // block_queries) or 1
     found = None
     for i in range(blocks):

@@ -152,6 +152,13 @@ def test_most_true_neighbours_are_found(spark):
     assert next(r.vec_id for r in got if r.query_id == 50 and r["rank"] == 1) == 5
 
 
+def test_a_repeated_query_uses_a_usable_vector(spark):
+    rows = [(1, [None, 1.0]), (1, [0.0, 0.0]), (1, [float("-inf"), 1.0]), (1, [1.0, 0.5]), (2, [1.0, 0.4]), (3, [-1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(df, df.where("vec_id = 1")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [2, 3]
+
+
 def test_held_out_texts_are_judged_and_predicted(spark):
     rnd = random.Random(5)
     good = lambda: " ".join(rnd.choice(WORDS[:40]) for _ in range(60))

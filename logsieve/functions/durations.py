@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DURATION_REGEX = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,3}))?$"
+DURATION_REGEX = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,3}))?\z"
 
 
 def _parts(text: Column) -> tuple[Column, Column, Column, Column, Column]:

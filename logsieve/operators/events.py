@@ -34,8 +34,8 @@ _INTEGER = r"^-?[0-9]+\z"
 _OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
 
 
-def _id(text: Column) -> Column:
-    """A JSON number or a string holding a base-10 integer that fits in 64 bits."""
+def whole_number(text: Column) -> Column:
+    """A base-10 integer that fits in 64 bits; NULL for any other text."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
@@ -47,14 +47,14 @@ def parsed_payloads(raw: DataFrame) -> DataFrame:
     object.
     """
     # Inside brackets, text after the object makes the whole array malformed.
-    objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
+    objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     parsed = raw.select("seq", "payload", objects.alias("_o")).select(
         "seq", "payload", F.when(F.size("_o") == 1, F.get("_o", F.lit(0))).alias("j"))
     ok = F.col("j").isNotNull() & F.coalesce(F.col("payload").rlike(_OBJECT_TEXT), F.lit(False))
     return parsed.select(
         "seq", "payload", ok.alias("ok"),
-        _id(F.col("j.task_id")).alias("task_id"),
-        _id(F.col("j.task_hash")).alias("task_hash"),
+        whole_number(F.col("j.task_id")).alias("task_id"),
+        whole_number(F.col("j.task_hash")).alias("task_hash"),
         F.col("j.log_type").alias("log_type"),
         F.col("j.message").alias("message"),
         F.col("j.level").alias("level"),

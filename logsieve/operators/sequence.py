@@ -71,3 +71,17 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
     return (local.join(F.broadcast(prefix), "_bucket")
             .withColumn(out, F.greatest("_local_max", "_prev_buckets"))
             .drop("_bucket", "_local_max", "_prev_buckets"))
+
+
+def running_sum(df: DataFrame, group: str, block: str, order: str, value: str, out: str) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the rows of the same group that stand earlier in (``block``, ``order``).
+
+    Each block of a group is summed by a task of its own, then shifted by the
+    sums of the group's earlier blocks. ``order`` is unique within a block.
+    """
+    inside = Window.partitionBy(group, block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (df.groupBy(group, block).agg(F.sum(value).alias("_sum"))
+              .select(group, block, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_shift")))
+    return (df.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(shifts, [group, block])
+            .withColumn(out, F.col("_inside") + F.col("_shift")).drop("_inside", "_shift"))

@@ -60,3 +60,11 @@ def ci_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_points(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "metric_points")
+
+
+def nightly_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "nightly_tasks")
+
+
+def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stored_files")

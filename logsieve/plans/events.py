@@ -12,6 +12,7 @@ from logsieve.plans.model import lexicons, stored_model
 from logsieve.session import new_run_dir
 from logsieve.sources import events as S
 from logsieve.sources import tables
+from logsieve.streaming.event_reader import EventReader
 from logsieve.streaming.key_errors import KeyErrorStream
 
 GROUP_OUTPUT = ["task_id", "task_hash", "log_type", "message", "window_start", "events", "first_seq"]
@@ -21,10 +22,16 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_raw_events(spark, tables.table_path(folder, "shipped_events"))
 
 
-def read_event_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Shipped JSON payloads as six typed columns with their seq."""
-    events, _ = E.parse_payloads(_raw(spark, folder))
-    return events.select(*E.EVENT_COLUMNS)
+def read_event_stream(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Shipped JSON payloads as six typed columns with their seq, read as a stream.
+
+    Events and quarantined payloads are kept under ``dest`` (a new folder by
+    default). Run again with the same ``dest``, the job goes on after the last
+    payload it has committed; all events read so far are returned.
+    """
+    reader = EventReader(spark, dest or new_run_dir(spark, "events"))
+    reader.read_available(S.stream_raw_events(spark, tables.table_path(folder, "shipped_events")))
+    return reader.events()
 
 
 def quarantined_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,12 @@ from logsieve.functions import text as X
 from logsieve.functions.sql_functions import register_classify, register_simplify_string
 from logsieve.operators import classifier as nb
 from logsieve.operators import triage as tri
+from logsieve.operators.events import EVENT_TIME_FORMAT
 from logsieve.plans.model import lexicons, stored_model
 from logsieve.session import new_run_dir
 from logsieve.sources import tables
-from logsieve.sources.events import publish_events
+from logsieve.sources.events import FILES_PER_BATCH, publish_events_stream, stream_table
+from logsieve.streaming.shipping import not_shipped_before
 
 ROOT = X.DEFAULT_LOG_ROOT
 ERROR_RATE_THRESHOLD = 0.75
@@ -101,46 +103,44 @@ def shipped_lines(lines: DataFrame, root: str = ROOT) -> DataFrame:
             .filter(~X.is_dropped_level(F.col("level"))))
 
 
+EVENT_SCHEMA = ("log_file string, line_no int, message string, log_time string, level string, job_id bigint, "
+                "task_id bigint, task_hash bigint, log_type string, event_time string")
+
+
 def ship_build_logs(spark: SparkSession, folder: str, root: str = ROOT, dest: str | None = None) -> DataFrame:
     """Build-log lines turned into shipped events, stamped with the collection time.
 
-    The events are published as JSON objects (one per line) to ``dest`` (a new
-    folder under the checkpoint folder by default), with ``event_time`` written
-    as ``yyyy-MM-dd HH:mm:ss.SSS``; the published rows are returned.
+    The events are published as JSON objects (one per line) to ``dest``/events (a
+    new folder under the checkpoint folder by default), with ``event_time``
+    written as ``yyyy-MM-dd HH:mm:ss.SSS``. All events published there are
+    returned. Run again with the same ``dest``, the job ships only lines that
+    it has not shipped before.
     """
-    events = shipped_lines(_lines(spark, folder), root).withColumn(
-        "event_time", F.date_trunc("millisecond", F.current_timestamp()))
-    dest = dest or new_run_dir(spark, "shipped") + "/events"
-    staged = dest + "_rows"
-    events.write.mode("errorifexists").parquet(staged)
-    shipped = spark.read.parquet(staged)
-    publish_events(shipped.withColumn("event_time", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss.SSS")),
-                   dest)
-    return shipped
-
-
-def ship_log_stream(spark: SparkSession, lines_path: str, dest: str, checkpoint: str,
-                    root: str = ROOT, available_now: bool = True):
-    """Ship log-line files as a stream: each new file's kept lines become JSON events.
-
-    The file source records the files it has taken in ``checkpoint``, so after
-    a restart only lines of files not shipped before are published. Copies of
-    the same (log_file, line_no) inside one micro-batch are shipped once.
+    dest = dest or new_run_dir(spark, "shipped")
+    query = ship_log_stream(spark, tables.table_path(folder, "log_lines"), f"{dest}/events", f"{dest}/_checkpoint", root)
+    query.awaitTermination()
+    return read_shipped(spark, f"{dest}/events")
+
+
+def read_shipped(spark: SparkSession, dest: str) -> DataFrame:
+    """The published events of a folder as typed columns."""
+    events = spark.read.schema("value string").text(dest).select(F.from_json("value", EVENT_SCHEMA).alias("e")).select("e.*")
+    return events.withColumn("event_time", F.to_timestamp("event_time", EVENT_TIME_FORMAT))
+
+
+def ship_log_stream(spark: SparkSession, lines_path: str, dest: str, checkpoint: str, root: str = ROOT,
+                    available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH):
+    """Ship log-line files as a stream: each kept line becomes one JSON event in ``dest``.
+
+    ``checkpoint`` records the files taken and the lines shipped. After a
+    restart, or when a file is read again, only lines not shipped before are
+    published.
     """
-    from logsieve.sources.events import publish_events_stream
-    lines = (spark.readStream.schema("log_file string, line_no int, message string").parquet(lines_path))
-    events = shipped_lines(lines, root).withColumn(
-        "event_time", F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss.SSS"))
-
-    def ship(batch: DataFrame, batch_id: int) -> None:
-        out = batch.dropDuplicates(["log_file", "line_no"])
-        # One folder per micro-batch, overwritten on replay: nothing is shipped twice.
-        out.select(F.to_json(F.struct(*out.columns)).alias("value")) \
-            .write.mode("overwrite").text(f"{dest}/batch_id={batch_id}")
-
-    q = events.writeStream.foreachBatch(ship).option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
-    return q.start()
+    lines = stream_table(spark, lines_path, "log_file string, line_no int, message string", max_files_per_trigger)
+    # Only lines to be shipped pass through the state; what they say of themselves is parsed afterwards.
+    events = shipped_lines(not_shipped_before(shipped_lines(lines, root)), root).withColumn(
+        "event_time", F.date_format(F.current_timestamp(), EVENT_TIME_FORMAT))
+    return publish_events_stream(events, dest, checkpoint, available_now)
 
 
 def score_log_lines(spark: SparkSession, folder: str) -> DataFrame:

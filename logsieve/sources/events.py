@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logsieve.session import prepare_session
 
 RAW_EVENT_SCHEMA = "seq bigint, payload string"
+FILES_PER_BATCH = 1000      # bounds a micro-batch when a stream starts on a large backlog
 
 
 def _stream_path(path: str) -> str:
@@ -26,19 +27,16 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
 
 
-def stream_raw_events(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """(seq, payload) rows as a stream. Files are taken in arrival order; the
-    shipper writes them in seq order, which lateness relies on."""
+def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """The files of a Parquet table as a stream, in order of their age; a micro-batch takes a limited number."""
     prepare_session(spark)
-    reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(path))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(_stream_path(path))
 
 
-def publish_events(events: DataFrame, dest: str) -> None:
-    """Append each row as one JSON object (one per line) to an event folder."""
-    events.select(F.to_json(F.struct(*events.columns)).alias("value")).write.mode("append").text(dest)
+def stream_raw_events(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """(seq, payload) rows as a stream. Files are taken in arrival order; the
+    shipper writes them in seq order, which lateness relies on."""
+    return stream_table(spark, path, RAW_EVENT_SCHEMA, max_files_per_trigger)
 
 
 def publish_events_stream(events: DataFrame, dest: str, checkpoint: str, available_now: bool = True):

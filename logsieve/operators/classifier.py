@@ -29,8 +29,6 @@ PHRASE_FILE_WEIGHT = 81
 ERROR_PREFIX = "error/"
 PHRASE_FILE_MARK = "phrases"
 
-# A model table above this many rows is joined by shuffle instead of broadcast.
-
 MODEL_COLUMNS = ["feature", "dense", "c_true", "c_false", "weight", "bias"]
 
 
@@ -73,19 +71,21 @@ def feature_counts(lines_with_features: DataFrame) -> DataFrame:
                  F.sum(F.when(~F.col("label"), F.col("weight")).otherwise(0)).cast("double").alias("c_false")))
 
 
-def _state_probs(c: Column, n: float, b: Column) -> tuple[Column, Column]:
-    denom = F.lit(n) + F.lit(0.5) * b
-    return (c + F.lit(0.5)) / denom, (F.lit(n) - c + F.lit(0.5)) / denom
+def _state_probs(c: Column, n: Column, b: Column) -> tuple[Column, Column]:
+    denom = n + F.lit(0.5) * b
+    return (c + F.lit(0.5)) / denom, (n - c + F.lit(0.5)) / denom
+
 
+def model_probabilities(counts: DataFrame, n_true: int | Column, n_false: int | Column) -> DataFrame:
+    """Adds the four class-conditional probabilities to (feature, c_true, c_false).
 
-def model_probabilities(counts: DataFrame, n_true: int, n_false: int) -> DataFrame:
-    """Adds B and the four class-conditional probabilities to (feature, c_true, c_false)."""
-    total = float(n_true + n_false)
-    on_all_or_none = ((F.col("c_true") + F.col("c_false")) == F.lit(total)) | \
-                     ((F.col("c_true") + F.col("c_false")) == F.lit(0.0))
-    b = F.when(on_all_or_none, F.lit(1.0)).otherwise(F.lit(2.0))
-    on_t, off_t = _state_probs(F.col("c_true"), float(n_true), b)
-    on_f, off_f = _state_probs(F.col("c_false"), float(n_false), b)
+    The totals are numbers, or columns where ``counts`` holds several models.
+    """
+    n_true, n_false = (F.lit(n).cast("double") for n in (n_true, n_false))
+    on = F.col("c_true") + F.col("c_false")
+    b = F.when((on == n_true + n_false) | (on == 0.0), F.lit(1.0)).otherwise(F.lit(2.0))
+    on_t, off_t = _state_probs(F.col("c_true"), n_true, b)
+    on_f, off_f = _state_probs(F.col("c_false"), n_false, b)
     return (counts.withColumn("p_on_true", on_t).withColumn("p_off_true", off_t)
             .withColumn("p_on_false", on_f).withColumn("p_off_false", off_f))
 

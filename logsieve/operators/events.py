@@ -117,12 +117,6 @@ def window_groups(events: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.min("seq").alias("first_seq")))
 
 
-def merge_groups(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine partial window groups (for groups carried across micro-batches)."""
-    return (a.unionByName(b).groupBy(*GROUP_KEYS, "window_start_ms")
-            .agg(F.sum("events").alias("events"), F.min("first_seq").alias("first_seq")))
-
-
 def scored_groups(groups: DataFrame, model: DataFrame, lex: Lexicons) -> DataFrame:
     """Adds rate (0 for a NULL message) and short_description to window groups."""
     return (nb.score(groups, model, lex)

@@ -10,7 +10,7 @@ retry of a task, assigns a row to the same bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per block of an integer ordering (line numbers): bounds one window task.
@@ -44,6 +44,14 @@ def quantile_buckets(df: DataFrame, order: str, buckets: int, rel_error: float =
     return sorted(set(v for v in df.approxQuantile(order, probs, rel_error) if v is not None))
 
 
+def bucket_of(value: Column, bounds: list, first: int = 0) -> Column:
+    """The number of sorted ``bounds`` that do not exceed ``value``, found by halving."""
+    if not bounds:
+        return F.lit(first)
+    half = len(bounds) // 2
+    return F.when(value < bounds[half], bucket_of(value, bounds[:half], first)).otherwise(bucket_of(value, bounds[half + 1:], first + half + 1))
+
+
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
                        partitions: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` over all rows earlier in ``order`` (NULL for the first).
@@ -57,11 +65,7 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
     # Any bounds give the same result; ``bounds_from`` may be a cheaper table
     # holding the same ordering column (for example before parsing).
     bounds = quantile_buckets(df if bounds_from is None else bounds_from, order, n)
-    if bounds:
-        bucket = F.size(F.filter(F.array(*[F.lit(x) for x in bounds]), lambda x: x <= F.col(order)))
-    else:
-        bucket = F.lit(0)
-    b = df.withColumn("_bucket", bucket.cast("int"))
+    b = df.withColumn("_bucket", bucket_of(F.col(order), bounds))
     earlier = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("_local_max", F.max(value).over(earlier))
     bucket_max = b.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
@@ -73,15 +77,29 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
             .drop("_bucket", "_local_max", "_prev_buckets"))
 
 
-def running_sum(df: DataFrame, group: str, block: str, order: str, value: str, out: str) -> DataFrame:
-    """Adds ``out``: the sum of ``value`` over the rows of the same group that stand earlier in (``block``, ``order``).
+def running_before(df: DataFrame, group: str, block: str, order: str, value: str, out: str, combine: str = "sum") -> DataFrame:
+    """Adds ``out``: the ``combine`` (sum or max) of ``value`` over the rows of the same group with a smaller ``order``.
 
-    Each block of a group is summed by a task of its own, then shifted by the
-    sums of the group's earlier blocks. ``order`` is unique within a block.
+    ``order`` is a whole number and ``block`` grows with it. Each block of a
+    group is handled by a task of its own, and what the group's earlier blocks
+    hold is combined in. Without earlier rows a sum is 0 and a max NULL.
     """
-    inside = Window.partitionBy(group, block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    agg = {"sum": F.sum, "max": F.max}[combine]
+    inside = Window.partitionBy(group, block).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (df.groupBy(group, block).agg(F.sum(value).alias("_sum"))
-              .select(group, block, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_shift")))
-    return (df.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(shifts, [group, block])
-            .withColumn(out, F.col("_inside") + F.col("_shift")).drop("_inside", "_shift"))
+    blocks = df.groupBy(group, block).agg(agg(value).alias("_all")).select(group, block, agg("_all").over(earlier).alias("_earlier"))
+    both = (F.coalesce("_inside", F.lit(0)) + F.coalesce("_earlier", F.lit(0))) if combine == "sum" else F.greatest("_inside", "_earlier")
+    return (df.withColumn("_inside", agg(value).over(inside)).join(blocks, [group, block])
+            .withColumn(out, both).drop("_inside", "_earlier"))
+
+
+def previous_value(df: DataFrame, group: str, block: str, order: str, value: str, out: str) -> DataFrame:
+    """Adds ``out``: the ``value`` (never NULL) of the row just before in ``order`` within the group, NULL for the first.
+
+    As with ``running_before``, a large group is handled in blocks.
+    """
+    blocks = df.groupBy(group, block).agg(F.max_by(value, order).alias("_last")).select(
+        group, block, F.lag("_last").over(Window.partitionBy(group).orderBy(block)).alias("_earlier"))
+    inside = F.lag(value).over(Window.partitionBy(group, block).orderBy(order))
+    return (df.withColumn("_inside", inside).join(blocks, [group, block])
+            .withColumn(out, F.coalesce("_inside", "_earlier")).drop("_inside", "_earlier"))

@@ -83,6 +83,29 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
     return E.late_rows(E.judge_lateness(events, seq_source=raw.select("seq")))
 
 
+def lag_per_minute(judged: DataFrame, delay_ms: int = E.WATERMARK_DELAY_MS) -> DataFrame:
+    """How far the events of each minute of arrival lie from the watermark; ``judged`` comes from ``judge_lateness``.
+
+    An event arrives in the minute of the greatest event time so far. ``gap`` is
+    the watermark minus the event time, in milliseconds; the first event has none.
+    """
+    gap = F.col("watermark_ms") - F.col("t_ms")
+    arrival = F.greatest("t_ms", F.col("watermark_ms") + delay_ms)
+    events = judged.select((arrival - F.pmod(arrival, F.lit(60_000))).alias("at"), gap.alias("gap"), "late")
+    return (events.groupBy("at").agg(
+        F.count("*").alias("events"), F.count_if(F.col("gap") >= 0).alias("behind"), F.count_if("late").alias("late"),
+        F.min("gap").alias("min_gap_ms"), F.max("gap").alias("max_gap_ms"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY gap)").cast("bigint").alias("p99_gap_ms"))
+        .select(F.timestamp_millis("at").alias("minute"), "events", "behind", "late", "min_gap_ms", "max_gap_ms", "p99_gap_ms"))
+
+
+def stream_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute of arrival, how far events lie from the watermark: the figures to size the allowed delay by."""
+    raw = _raw(spark, folder)
+    events, _ = E.parse_payloads(raw)
+    return lag_per_minute(E.judge_lateness(events, seq_source=raw.select("seq")))
+
+
 def run_stream(spark: SparkSession, folder: str) -> KeyErrorStream:
     """Run the key-error stream over a folder's shipped events to the end of input."""
     stream = KeyErrorStream(spark, stored_model(spark, folder), lexicons(spark, folder),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.operators.events import EVENT_TIME_FORMAT, whole_number
-from logsieve.operators.sequence import running_sum
+from logsieve.operators.sequence import running_before
 from logsieve.sources.text_files import scan_folder
 
 RECORD_END = "\r\n"
@@ -36,9 +36,9 @@ def pieces_of_folder(spark: SparkSession, root: str, pattern: str = "*.csv", sho
 def join_records(pieces: DataFrame) -> DataFrame:
     """(path, record_no, record): pieces put together where a record end stood inside quotes, numbered from 0."""
     quotes = pieces.withColumn("quotes", F.length("piece") - F.length(F.replace("piece", F.lit('"'), F.lit(""))))
-    begun = (running_sum(quotes, "path", "split", "at", "quotes", "before")
+    begun = (running_before(quotes, "path", "split", "at", "quotes", "before")
              .select("path", "split", "at", "piece", (F.col("before") % 2 == 0).cast("int").alias("begins")))
-    numbered = running_sum(begun, "path", "split", "at", "begins", "earlier")
+    numbered = running_before(begun, "path", "split", "at", "begins", "earlier")
     return (numbered.groupBy("path", (F.col("earlier") + F.col("begins") - 1).alias("record_no"))
             .agg(F.sort_array(F.collect_list(F.struct("split", "at", "piece"))).alias("parts"))
             .select("path", "record_no", F.array_join(F.transform("parts", lambda p: p.piece), RECORD_END).alias("record")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.operators.sequence import running_sum
+from logsieve.operators.sequence import running_before
 from logsieve.session import prepare_session
 
 LINE_BREAK = "\r\n|\n|\r"
@@ -69,7 +69,7 @@ def read_lines(spark: SparkSession, root: str, pattern: str = "*", shown_as: str
     closed = F.col("rest").isin(0, 3)
     text = F.make_valid_utf8("piece")
     before_feed = F.split(F.regexp_replace(text, "\r\\z", ""), "\r")
-    counted = running_sum(pieces.withColumn("lines", F.size(before_feed)), "path", "split", "at", "lines", "earlier")
+    counted = running_before(pieces.withColumn("lines", F.size(before_feed)), "path", "split", "at", "lines", "earlier")
     here = F.struct("split", "at")
     lines = (F.when(here != F.col("last"), before_feed).when(closed, F.concat(before_feed, F.array(F.lit(""))))
              .otherwise(F.split(text, "\r")))

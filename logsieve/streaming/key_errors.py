@@ -1,36 +1,23 @@
 """The flagship stream: shipped events in, key errors out.
 
-A Structured Streaming query reads (seq, payload) rows and hands each
-micro-batch to ``KeyErrorStream.process_batch`` (``foreachBatch``):
-
-1. parse payloads; unparsable ones go to ``quarantine/``;
-2. judge lateness in arrival (seq) order against the watermark carried from
-   earlier batches; late events go to ``late/`` and are dropped;
-3. fold the remaining events into the open 10-second window groups carried
-   from the previous batch;
-4. groups whose window the watermark has passed are final: they go to
-   ``groups/``, are scored once by the stored classifier, and those above the
-   threshold are appended to ``key_errors/`` (and ``kept/`` with their window);
-   running defect counts are updated in ``defect_counts/``;
-5. open groups and the event-time maximum are written as the batch's state.
-
-Lateness is decided per event in arrival order, which a micro-batch watermark
-cannot express; the carried state is small (open windows only). Every output
-of batch K is written to its own ``batch_id=K`` folder with overwrite, and
-batch K reads only the state of the batch before it, so a replayed batch
-rewrites identical rows and nothing is written twice. The score filter runs
-after the windows close, so every event advances event time whatever it scores.
-``finish()`` closes all windows at the end of a bounded input. It leaves the state
-as it is and writes under ``final/``, for the last batch. When more events arrive
-and the stream goes on, the next batch takes up the open windows again, and that
-flush no longer counts: ``output()`` and ``final_counts()`` only use the one that
-follows the newest batch.
+Two streaming queries follow one another:
+
+1. *Arrivals* reads (seq, payload) rows. Every micro-batch is parsed, and payloads that cannot be read go to
+   ``quarantine/``. Lateness is judged in arrival (seq) order, event by event, which a watermark that moves once a
+   micro-batch cannot express; late events go to ``late/``, the others to ``timely/``. The greatest event time so
+   far is all that the next micro-batch needs to know; it is written last (``marks/``) and marks the batch as done,
+   so that a batch that is repeated after a failure writes nothing twice.
+2. *Windows* runs at the end of every such batch and takes up its timely events. Spark's state store holds the
+   10-second windows and their counts. Windows that the watermark has passed go to ``groups/``, are scored once by
+   the stored classifier, and those above the threshold are appended to ``kept/`` and ``key_errors/``.
+
+Scores do not count before windows close, so every event advances event time, whatever it scores. ``finish()``
+reads the windows that are still open from the state store and writes them under ``final/``. The store stays as it
+is: when more events arrive, the stream goes on, and that flush no longer counts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,18 +28,7 @@ from logsieve.operators import events as E
 from logsieve.sources.lexicons import Lexicons
 
 FINAL = "final/"   # what finish() writes stands below this folder
-
-
-@dataclass
-class StreamPaths:
-    root: str
-
-    def out(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
+TIMELY = "seq bigint, task_id bigint, task_hash bigint, message string, log_type string, event_time timestamp"
 
 
 class KeyErrorStream:
@@ -62,137 +38,112 @@ class KeyErrorStream:
         self.spark = spark
         self.model = model
         self.lex = lex
-        self.paths = StreamPaths(root.rstrip("/"))
+        self.root = root.rstrip("/")
         self.threshold = threshold
         self.delay_ms = delay_ms
         self.window_ms = window_ms
 
-    # ---- state -----------------------------------------------------------
+    # ---- stored tables ---------------------------------------------------
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
     def _read(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.paths.out(name))
+            return self.spark.read.parquet(self._path(name))
         except AnalysisException:
             return None
 
-    def _previous_mark(self, batch_id: int):
-        """(batch id, carried max event time in ms) of the last batch before ``batch_id``.
-
-        Every batch writes its mark, so batch K normally reads batch K-1's
-        folder directly; the whole marks table is listed only as a fallback
-        (first batch after a change of checkpoint, or the final flush).
-        """
-        direct = self._read(f"state/marks/batch_id={batch_id - 1}") if batch_id > 0 else None
-        if direct is not None:
-            row = direct.select("max_ms").limit(1).collect()
-            if row:
-                return batch_id - 1, row[0].max_ms
-        marks = self._read("state/marks")
-        if marks is None:
-            return None, None
-        row = (marks.filter(F.col("batch_id") < batch_id)
-               .orderBy(F.desc("batch_id")).select("batch_id", "max_ms").limit(1).collect())
-        return (row[0].batch_id, row[0].max_ms) if row else (None, None)
-
-    def _open_groups(self, prev_batch) -> DataFrame | None:
-        if prev_batch is None:
-            return None
-        return self.spark.read.parquet(self.paths.out(f"state/open/batch_id={prev_batch}"))
+    def _write(self, df: DataFrame, name: str, batch: int) -> None:
+        df.write.mode("overwrite").parquet(self._path(f"{name}/batch_id={batch}"))
 
-    def _write(self, df: DataFrame, name: str, batch) -> None:
-        df.write.mode("overwrite").parquet(self.paths.out(f"{name}/batch_id={batch}"))
+    def _last_mark(self) -> tuple[int, int | None]:
+        """(number, greatest event time in ms) of the last batch of arrivals; -1 and None before the first."""
+        marks = self._read("marks")
+        last = None if marks is None else marks.agg(F.max(F.struct("batch_id", "max_ms")).alias("m")).first().m
+        return (last.batch_id, last.max_ms) if last else (-1, None)
 
-    # ---- one micro-batch -------------------------------------------------
+    # ---- arrivals --------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self._read(f"marks/batch_id={batch_id}") is None:
+            self._sort_arrivals(batch, batch_id)
+        self._advance_windows()
+
+    def _sort_arrivals(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is parsed once and reused by the quarantine, lateness and window steps.
         parsed = E.parsed_payloads(batch.select("seq", "payload")).persist(StorageLevel.MEMORY_AND_DISK)
         events, bad = E.split_parsed(parsed)
-        self._write(bad, "quarantine", batch_id)
-        prev_batch, carried = self._previous_mark(batch_id)
-        judged = E.judge_lateness(events, carried, self.delay_ms, self.window_ms).persist()
+        _, carried = self._last_mark()
+        judged = E.judge_lateness(events, carried, self.delay_ms, self.window_ms).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            self._write(bad, "quarantine", batch_id)
             self._write(E.late_rows(judged), "late", batch_id)
-            batch_max = judged.agg(F.max("t_ms").alias("m")).collect()[0].m
-            known = [v for v in (carried, batch_max) if v is not None]
-            new_max = max(known) if known else None
-            fresh = E.window_groups(judged.filter(~F.col("late")), self.window_ms)
-            prev_open = self._open_groups(prev_batch)
-            merged = fresh if prev_open is None else E.merge_groups(fresh, prev_open)
-            if new_max is None:
-                closed_flag = F.lit(False)
-            else:
-                closed_flag = (F.col("window_start_ms") + F.lit(self.window_ms - 1)
-                               <= F.lit(new_max - self.delay_ms))
-            merged = merged.withColumn("closed", closed_flag).persist()
-            try:
-                self._emit(merged.filter("closed").drop("closed"), batch_id, prev_batch)
-                self._write(merged.filter(~F.col("closed")).drop("closed"), "state/open", batch_id)
-            finally:
-                merged.unpersist()
-            mark = self.spark.createDataFrame([(new_max,)], "max_ms bigint")
-            self._write(mark, "state/marks", batch_id)
+            self._write(judged.filter(~F.col("late")).select("seq", *E.GROUP_KEYS, "event_time"), "timely", batch_id)
+            known = F.greatest(F.max("t_ms"), F.lit(carried).cast("bigint"))
+            self._write(judged.agg(known.alias("max_ms")), "marks", batch_id)
         finally:
             judged.unpersist()
             parsed.unpersist()
 
-    def _emit(self, closed: DataFrame, batch, prev_batch, under: str = "") -> None:
+    # ---- windows ---------------------------------------------------------
+    def _advance_windows(self) -> None:
+        """Take up the timely events that have been written since, and emit the windows they close."""
+        timely = self.spark.readStream.schema(TIMELY).option("recursiveFileLookup", "true").parquet(self._path("timely"))
+        groups = (timely.withWatermark("event_time", f"{self.delay_ms} milliseconds")
+                  .groupBy(*E.GROUP_KEYS, F.window("event_time", f"{self.window_ms} milliseconds"))
+                  .agg(F.count("*").alias("events"), F.min("seq").alias("first_seq")))
+        _run(groups.writeStream.foreachBatch(lambda closed, batch_id: self._emit(self._groups(closed), batch_id))
+             .option("checkpointLocation", self._path("_windows")).trigger(availableNow=True).start())
+
+    @staticmethod
+    def _groups(windows: DataFrame) -> DataFrame:
+        return windows.select(*E.GROUP_KEYS, F.unix_millis("window.start").alias("window_start_ms"), "events", "first_seq")
+
+    def _emit(self, closed: DataFrame, batch: int, under: str = "") -> None:
         self._write(closed, f"{under}groups", batch)
-        scored = E.scored_groups(self.spark.read.parquet(self.paths.out(f"{under}groups/batch_id={batch}")),
-                                 self.model, self.lex)
-        kept = E.kept(scored, self.threshold)
-        self._write(kept, f"{under}kept", batch)
-        kept_rows = self.spark.read.parquet(self.paths.out(f"{under}kept/batch_id={batch}"))
-        self._write(E.key_error_rows(kept_rows), f"{under}key_errors", batch)
-        self._update_counts(kept_rows, batch, prev_batch, under)
-
-    def _update_counts(self, kept_rows: DataFrame, batch, prev_batch, under: str) -> None:
-        fresh = (kept_rows.filter(F.col("task_id").isNotNull())
-                 .groupBy(X.fold(F.col("short_description")).alias("k"))
-                 .agg(F.min("short_description").alias("defect"), F.count("message").alias("n")))
-        prev = None
-        if prev_batch is not None:
-            prev = self._read(f"defect_counts/batch_id={prev_batch}")
-        merged = fresh if prev is None else (
-            fresh.unionByName(prev).groupBy("k").agg(F.min("defect").alias("defect"), F.sum("n").alias("n")))
-        self._write(merged.select("k", "defect", F.col("n").cast("bigint").alias("n")), f"{under}defect_counts", batch)
+        groups = self.spark.read.parquet(self._path(f"{under}groups/batch_id={batch}"))
+        if not under and groups.isEmpty():
+            return
+        self._write(E.kept(E.scored_groups(groups, self.model, self.lex), self.threshold), f"{under}kept", batch)
+        self._write(E.key_error_rows(self.spark.read.parquet(self._path(f"{under}kept/batch_id={batch}"))), f"{under}key_errors", batch)
 
     def finish(self) -> None:
         """End of a bounded input: close every open window. The stream can go on afterwards."""
-        prev_batch, _ = self._previous_mark(1 << 62)
-        opened = self._open_groups(prev_batch)
-        if opened is None:
+        last, _ = self._last_mark()
+        if last < 0:
             return
-        self._emit(opened, prev_batch, prev_batch, FINAL)
+        state = self.spark.read.format("statestore").load(self._path("_windows"))
+        opened = state.select("key.*", F.col("value.count").alias("events"), F.col("value.min").alias("first_seq"))
+        self._emit(self._groups(opened), last, FINAL)
 
     # ---- running it ------------------------------------------------------
     def start(self, source: DataFrame, available_now: bool = True):
         """Start the streaming query over a (seq, payload) streaming DataFrame."""
         writer = (source.writeStream.foreachBatch(self.process_batch)
-                  .option("checkpointLocation", self.paths.checkpoint))
+                  .option("checkpointLocation", self._path("_arrivals")))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
 
     def run_to_end(self, source: DataFrame) -> None:
-        q = self.start(source, available_now=True)
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+        _run(self.start(source, available_now=True))
         self.finish()
 
     # ---- results ---------------------------------------------------------
     def output(self, name: str) -> DataFrame:
         """All rows of one output: those of the batches, and of the final flush if no batch followed it."""
-        df = self._read(name)
-        if df is None:
+        last, _ = self._last_mark()
+        found = [df for df in (self._read(name), self._read(f"{FINAL}{name}/batch_id={last}")) if df is not None]
+        if not found:
             raise ValueError(f"stream produced no {name!r} output")
-        last, _ = self._previous_mark(1 << 62)
-        final = self._read(f"{FINAL}{name}/batch_id={last}")
-        return df if final is None else df.unionByName(final.withColumn("batch_id", F.lit(last)))
+        return found[0].drop("batch_id") if len(found) == 1 else found[0].drop("batch_id").unionByName(found[1])
 
     def final_counts(self) -> DataFrame:
-        """Defect counts after the last batch, with the final flush if no batch followed it."""
-        last, _ = self._previous_mark(1 << 62)
-        if last is None:
-            raise ValueError("stream produced no defect counts")
-        final = self._read(f"{FINAL}defect_counts/batch_id={last}")
-        counts = self._read(f"defect_counts/batch_id={last}") if final is None else final
-        return counts.select("defect", "n")
+        """Detected defects by short description, as counted so far."""
+        kept = self.output("kept").filter(F.col("task_id").isNotNull())
+        return (kept.groupBy(X.fold(F.col("short_description")).alias("k"))
+                .agg(F.min("short_description").alias("defect"), F.count("message").alias("n")).drop("k"))
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))

@@ -101,7 +101,7 @@ def test_folds_are_judged_by_the_others(spark, tmp_path):
         except ValueError:
             assert got[fold] == (n[True], n[False], None, None, None, None)
             continue
-        hits = nb.score(lines, model, lex).groupBy("label").agg(F.count_if("prob >= 0.5").alias("found"), F.count_if("rate > 0.75").alias("streamed")).collect()
+        hits = nb.score(lines, model, lex).groupBy("label").agg(F.count_if(F.col("prob") >= 0.5).alias("found"), F.count_if(F.col("rate") > 0.75).alias("streamed")).collect()
         hits = {r.label: (r.found, r.streamed) for r in hits}
         assert got[fold] == (n[True], n[False], *[hits.get(label, (0, 0))[i] for i in (0, 1) for label in (True, False)])
 

@@ -9,10 +9,11 @@ for Python's ``re``. Scores agree with ``classifier.score`` to 32-bit precision.
 
 from __future__ import annotations
 
-import math
 import re
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from logsieve.functions import text as X
 from logsieve.sources.lexicons import Lexicons
 
+SPARK_SEED = 42     # of Spark's xxhash64
+
 
 def _py(rx: str) -> re.Pattern:
     """Java pattern -> Python pattern (Python's classes are Unicode already)."""
@@ -87,23 +90,24 @@ def simplify_string_sql(arg: str) -> str:
 
 
 def register_classify(spark: SparkSession, model: DataFrame, lex: Lexicons) -> None:
-    """Classify(text): the classifier's 32-bit error probability; 0 for NULL."""
-    stored = model.select("feature", "weight").toArrow()
-    weights = dict(zip(stored["feature"].to_pylist(), stored["weight"].to_pylist()))
-    bias = float(model.select("bias").limit(1).collect()[0].bias)
-    shared = spark.sparkContext.broadcast((weights, bias, tuple(lex.stop_words)))
+    """Classify(text): the classifier's 32-bit error probability; 0 for NULL.
+
+    The tasks get the model as two sorted arrays, 16 bytes a feature: hashes and weights.
+    """
+    stored = model.select(F.xxhash64("feature").alias("key"), "weight", "bias").orderBy("key").toArrow()
+    hashes, weights = stored["key"].to_numpy(), stored["weight"].to_numpy()
+    shared = spark.sparkContext.broadcast((hashes, weights, stored["bias"][0].as_py(), tuple(lex.stop_words)))
 
     @F.pandas_udf(T.FloatType())
     def classify(texts: pd.Series) -> pd.Series:
-        w, b, stops = shared.value
+        hashes, weights, bias, stops = shared.value
         rules = PyFeatureRules(stops)
-        out = []
-        for t in texts:
-            if t is None:
-                out.append(0.0)
-                continue
-            z = b + sum(w[f] for f in rules.features(t) if f in w)
-            out.append(1.0 / (1.0 + math.exp(-z)) if z > -700 else 0.0)
-        return pd.Series(out, dtype="float32")
+        found = [(i, f) for i, t in enumerate(texts) if t is not None for f in rules.features(t)]
+        keys = np.array([xxhash.xxh64_intdigest(f.encode(), SPARK_SEED) for _, f in found], np.uint64).view(np.int64)
+        at = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
+        known = np.where(hashes[at] == keys, weights[at], 0.0)
+        sums = np.bincount(np.array([i for i, _ in found], np.int64), known, len(texts))
+        prob = 1 / (1 + np.exp(-np.clip(bias + sums, -700, 700)))
+        return pd.Series(np.where(texts.isna(), 0.0, prob).astype(np.float32))
 
     spark.udf.register("Classify", classify)

@@ -156,38 +156,39 @@ def model_bias(model: DataFrame) -> float:
     return float(rows[0].bias)
 
 
-def score_texts(texts: DataFrame, model: DataFrame, lex: Lexicons,
-                text_col: str = "message") -> DataFrame:
-    """(text, prob, rate) for each distinct text of ``texts``.
-
-    Texts are deduplicated first, so repeated log lines are featurised once.
-    Features are exploded and joined to the weights; the per-text sum is a
-    partial aggregation right after the join, on rows that are already
-    partitioned by text, so it adds no shuffle. A NULL text scores 0.
+def _text_key(text: Column) -> Column:
+    """128 bits that stand for a text in joins, so that long messages stay out of the shuffle."""
+    return F.md5(text.cast("binary"))
+
+
+def score_texts(texts: DataFrame, model: DataFrame, lex: Lexicons, text_col: str = "message") -> DataFrame:
+    """(text_key, sum): the summed weights of the features of each distinct text that has visible characters.
+
+    Repeated log lines are featurised once. The sum is a partial aggregation
+    right after the join with the weights.
     """
-    bias = model_bias(model)
-    distinct = X.with_features(texts.select(text_col).distinct(), text_col, lex.stop_words, "_f")
-    exploded = distinct.select(text_col, F.explode_outer("_f").alias("feature"))
-    sums = (exploded.join(model.select("feature", "weight"), "feature", "left")
-            .groupBy(text_col)
-            .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("s")))
-    prob = F.when(F.col(text_col).isNull(), F.lit(0.0)) \
-        .otherwise(F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(bias) + F.col("s")))))
-    return sums.select(text_col, prob.alias("prob")).withColumn("rate", F.col("prob").cast("float"))
+    distinct = texts.select(text_col).where(~X.is_blank(F.col(text_col))).distinct()
+    keyed = X.with_features(distinct, text_col, lex.stop_words, "_f").select(_text_key(F.col(text_col)).alias("text_key"), F.explode("_f").alias("feature"))
+    return (keyed.join(model.select("feature", "weight"), "feature").groupBy("text_key").agg(F.sum("weight").alias("sum")))
 
 
 def score(df: DataFrame, model: DataFrame, lex: Lexicons, text_col: str = "message",
           texts: DataFrame | None = None) -> DataFrame:
-    """Adds prob and rate to every row of ``df`` by its text (null-safe join).
+    """Adds prob and rate to every row of ``df`` by its text. A NULL text scores 0.
 
     ``texts`` may name a cheaper source holding the same texts (for example
     the raw table before deduplication of rows); by default the texts of
-    ``df`` are scored.
+    ``df`` are scored. Texts without known features have the score of the bias
+    alone. Blank texts, often the most frequent ones, match nothing and are
+    spread over all tasks.
     """
-    source = df if texts is None else texts
-    scores = score_texts(source, model, lex, text_col).withColumnRenamed(text_col, "_scored_text")
-    return df.join(scores, df[text_col].eqNullSafe(F.col("_scored_text")), "left") \
-        .drop("_scored_text")
+    bias = model_bias(model)
+    sums = score_texts(df if texts is None else texts, model, lex, text_col)
+    text = F.col(text_col)
+    key = F.when(X.is_blank(text), F.hex(F.xxhash64(*df.columns))).otherwise(_text_key(text))
+    prob = F.when(text.isNull(), 0.0).otherwise(1.0 / (1.0 + F.exp(-(F.lit(bias) + F.coalesce("sum", F.lit(0.0))))))
+    return (df.withColumn("text_key", key).join(sums, "text_key", "left").withColumn("prob", prob)
+            .withColumn("rate", F.col("prob").cast("float")).drop("text_key", "sum"))
 
 
 def informative_features(model: DataFrame, n_true: int, n_false: int, k: int = 150) -> DataFrame:

@@ -29,22 +29,11 @@ from __future__ import annotations
 import difflib
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Write a round's state to the checkpoint folder and continue from it.
-
-    The input is persisted first: writing a checkpoint runs a second job over
-    the data, which would otherwise recompute the round's ratio work.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+from logsieve.session import cut_lineage
 
 
 def cpu_partitions(spark, per_core: int = 2) -> int:
@@ -130,7 +119,7 @@ def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float
              .repartition(cpu_partitions(spark), "s"))
     # leader: NULL undecided, True leader, False absorbed (parent set).
     # lparent: for a leader, the earliest later leader that reaches it.
-    state = _cut(nodes.select("s", "n", F.lit(None).cast("boolean").alias("leader"),
+    state = cut_lineage(nodes.select("s", "n", F.lit(None).cast("boolean").alias("leader"),
                               F.lit(None).cast("string").alias("parent"),
                               F.lit(None).cast("string").alias("lparent")))
     while True:
@@ -157,7 +146,7 @@ def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float
         undecided = F.col("leader").isNull() & ~in_block
         open_leader = F.coalesce(F.col("leader"), F.lit(False)) & F.col("lparent").isNull() & ~in_block
         state = state.withColumn("hit", reach(F.when(undecided | open_leader, F.col("s"))))
-        state = _cut(state.select(
+        state = cut_lineage(state.select(
             "s", "n",
             F.when(in_block, F.col("l2"))
              .when(undecided & F.col("hit").isNotNull(), F.lit(False))
@@ -167,13 +156,13 @@ def greedy_leaders(counts: DataFrame, text: str = "signature", threshold: float
             F.when(in_block, F.col("lp2"))
              .when(open_leader, F.col("hit")).otherwise(F.col("lparent")).alias("lparent")))
 
-    ptr = _cut(state.select("s", "n", F.coalesce("parent", "lparent", "s").alias("root")))
+    ptr = cut_lineage(state.select("s", "n", F.coalesce("parent", "lparent", "s").alias("root")))
     while True:
         nxt = (ptr.alias("x").join(ptr.select(F.col("s").alias("r"), F.col("root").alias("rr")),
                                    F.col("x.root") == F.col("r"), "left")
                .select("s", "n", F.coalesce("rr", "root").alias("root"),
                        F.coalesce(F.col("rr") != F.col("root"), F.lit(False)).alias("moved")))
-        nxt = _cut(nxt)
+        nxt = cut_lineage(nxt)
         ptr = nxt.drop("moved")
         if nxt.filter("moved").isEmpty():
             break

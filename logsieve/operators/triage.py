@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logsieve.functions import text as X
 from logsieve.operators import classifier as nb
 from logsieve.operators.sequence import number_within_groups
+from logsieve.session import cut_lineage
 from logsieve.sources.lexicons import Lexicons
 
 FINDING_THRESHOLD = 0.5
@@ -51,23 +52,16 @@ def drop_ignored(found: DataFrame, lex: Lexicons) -> DataFrame:
 
 
 def root_causes(lines: DataFrame, model: DataFrame, lex: Lexicons, texts: DataFrame | None = None) -> DataFrame:
-    """One row per distinct log_file: line_no, message, brief, confidence (NULLs if clean)."""
-    cands = with_confidence(drop_ignored(findings(lines, model, lex, texts), lex), lex) \
-        .withColumn("preferred", F.col("message").rlike(PREFERRED_WORDS))
-    logs_with_preferred = (cands.groupBy("log_file")
-                           .agg(F.max(F.col("preferred").cast("int")).alias("has_preferred")))
-    kept = (cands.join(logs_with_preferred, "log_file")
-            .filter(F.col("preferred") | (F.col("has_preferred") == 0)))
-    numbered = number_within_groups(kept, "log_file", "line_no", out="cand_idx")
-    score = (F.round(F.col("confidence"), CONFIDENCE_DIGITS)
-             - F.lit(CANDIDATE_STEP) * F.col("cand_idx"))
-    best = (numbered.withColumn("score", score)
-            .groupBy("log_file")
-            .agg(F.max(F.struct("score", "line_no", "message")).alias("b"))
-            .select("log_file",
-                    F.col("b.line_no").alias("line_no"),
-                    F.col("b.message").alias("message"),
-                    X.brief(F.col("b.message")).alias("brief"),
-                    F.col("b.score").alias("confidence")))
-    logs = lines.select("log_file").distinct()
-    return logs.join(best, "log_file", "left")
+    """One row per distinct log_file: line_no, message, brief, confidence (NULLs if clean).
+
+    Lines are scored once; what follows works on the findings, which are few.
+    """
+    cands = with_confidence(drop_ignored(findings(lines, model, lex, texts), lex), lex)
+    # Preferred lines compete among themselves, so they are numbered apart from the others.
+    rivals = F.struct("log_file", F.col("message").rlike(PREFERRED_WORDS).alias("preferred"))
+    found = cut_lineage(cands.select("log_file", "line_no", "message", "confidence", rivals.alias("rivals")))
+    score = (F.round(F.col("confidence"), CONFIDENCE_DIGITS) - F.lit(CANDIDATE_STEP) * F.col("cand_idx")).alias("score")
+    best = (number_within_groups(found, "rivals", "line_no", out="cand_idx")
+            .groupBy("log_file").agg(F.max(F.struct("rivals.preferred", score, "line_no", "message")).alias("b"))
+            .select("log_file", "b.line_no", "b.message", X.brief(F.col("b.message")).alias("brief"), F.col("b.score").alias("confidence")))
+    return lines.select("log_file").distinct().join(best, "log_file", "left")

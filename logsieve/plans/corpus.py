@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsieve.functions import text as X
 from logsieve.operators import classifier as nb
 from logsieve.plans.model import lexicons, stored_model
-from logsieve.session import new_run_dir
+from logsieve.session import cut_lineage, new_run_dir
 from logsieve.sources import tables
 
 TOP_WORDS_K = 100
@@ -101,9 +101,8 @@ def write_error_corpus(spark: SparkSession, folder: str, dest: str) -> None:
     """Write the distinct error-file lines as one text file.
 
     Lines keep the order of their first occurrence: files in path order, then
-    position within the file. The distinct lines are numbered by a distributed
-    sort; only the final single-file write runs in one task, as a single output
-    file requires.
+    position within the file. They are sorted in many tasks; one task then
+    only appends the sorted parts to the single file.
     """
     corpus = (spark.read.parquet(tables.table_path(folder, "corpus_lines"))
               .select("source_file", "message", F.col("_metadata.row_index").alias("pos"),
@@ -111,6 +110,5 @@ def write_error_corpus(spark: SparkSession, folder: str, dest: str) -> None:
               .filter(F.col("source_file").startswith(nb.ERROR_PREFIX)))
     first = (corpus.groupBy("message")
              .agg(F.min(F.struct("source_file", "part", "pos")).alias("at")))
-    (first.orderBy("at.source_file", "at.part", "at.pos")
-     .select(F.coalesce("message", F.lit("")).alias("value"))
+    (cut_lineage(first.orderBy("at.source_file", "at.part", "at.pos").select(F.coalesce("message", F.lit("")).alias("value")))
      .coalesce(1).write.mode("errorifexists").text(dest))

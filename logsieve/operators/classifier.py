@@ -65,7 +65,8 @@ def label_totals(lines: DataFrame) -> tuple[int, int]:
 def feature_counts(lines_with_features: DataFrame) -> DataFrame:
     """(feature, c_true, c_false): weighted lines per label where a feature is on."""
     return (lines_with_features
-            .select(F.explode("features").alias("feature"), "label", "weight")
+            .select(F.explode_outer("features").alias("feature"), "label", "weight")
+            .where(F.col("feature").isNotNull())
             .groupBy("feature")
             .agg(F.sum(F.when(F.col("label"), F.col("weight")).otherwise(0)).cast("double").alias("c_true"),
                  F.sum(F.when(~F.col("label"), F.col("weight")).otherwise(0)).cast("double").alias("c_false")))
@@ -168,7 +169,9 @@ def score_texts(texts: DataFrame, model: DataFrame, lex: Lexicons, text_col: str
     right after the join with the weights.
     """
     distinct = texts.select(text_col).where(~X.is_blank(F.col(text_col))).distinct()
-    keyed = X.with_features(distinct, text_col, lex.stop_words, "_f").select(_text_key(F.col(text_col)).alias("text_key"), F.explode("_f").alias("feature"))
+    # A plain explode would make Spark test for features before it removes repeats, and so find them twice.
+    keyed = (X.with_features(distinct, text_col, lex.stop_words, "_f")
+             .select(_text_key(F.col(text_col)).alias("text_key"), F.explode_outer("_f").alias("feature")))
     return (keyed.join(model.select("feature", "weight"), "feature").groupBy("text_key").agg(F.sum("weight").alias("sum")))
 
 

@@ -77,15 +77,19 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
             .drop("_bucket", "_local_max", "_prev_buckets"))
 
 
-def running_before(df: DataFrame, group: str, block: str, order: str, value: str, out: str, combine: str = "sum") -> DataFrame:
+def running_before(df: DataFrame, group: str, block: str, order: str, value: str, out: str, combine: str = "sum",
+                   equal_apart: bool = True) -> DataFrame:
     """Adds ``out``: the ``combine`` (sum or max) of ``value`` over the rows of the same group with a smaller ``order``.
 
     ``order`` is a whole number and ``block`` grows with it. Each block of a
     group is handled by a task of its own, and what the group's earlier blocks
-    hold is combined in. Without earlier rows a sum is 0 and a max NULL.
+    hold is combined in. Without earlier rows a sum is 0 and a max NULL. With
+    ``equal_apart`` false, ``order`` may be of any type, and rows of equal order
+    follow one another.
     """
     agg = {"sum": F.sum, "max": F.max}[combine]
-    inside = Window.partitionBy(group, block).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(group, block).orderBy(order)
+    inside = inside.rangeBetween(Window.unboundedPreceding, -1) if equal_apart else inside.rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     blocks = df.groupBy(group, block).agg(agg(value).alias("_all")).select(group, block, agg("_all").over(earlier).alias("_earlier"))
     both = (F.coalesce("_inside", F.lit(0)) + F.coalesce("_earlier", F.lit(0))) if combine == "sum" else F.greatest("_inside", "_earlier")

@@ -109,3 +109,8 @@ def import_training_files(spark: SparkSession, folder: str, dest: str | None = N
     lines = spark.read.parquet(path)
     nb.train_and_save(lines, lexicons(spark, folder), dest + "/weights")
     return lines
+
+
+def file_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier trained from the stored training text; a stored classifier of ``corpus_lines`` stays as it is."""
+    return nb.train_and_save(stored_training_lines(spark, folder), lexicons(spark, folder), new_run_dir(spark, "file-model") + "/weights")

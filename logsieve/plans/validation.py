@@ -1,14 +1,16 @@
-"""How good the error classifier is on files it has not seen."""
+"""How good the error classifier is on files it has not seen, and what another one would change."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsieve.functions import text as X
 from logsieve.operators import classifier as nb
 from logsieve.operators.triage import FINDING_THRESHOLD
 from logsieve.plans.logs import ERROR_RATE_THRESHOLD
-from logsieve.plans.model import lexicons
+from logsieve.plans.imports import file_model
+from logsieve.plans.model import lexicons, stored_model
 from logsieve.sources import tables
 from logsieve.sources.lexicons import Lexicons
 
@@ -74,3 +76,18 @@ def cross_validate(corpus: DataFrame, lex: Lexicons, folds: int = FOLDS) -> Data
 def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Found errors and false alarms on unseen files, at the thresholds of triage and of the stream."""
     return cross_validate(tables.corpus_lines(spark, folder), lexicons(spark, folder))
+
+
+def changed_verdicts(lines: DataFrame, now: DataFrame, new: DataFrame, lex: Lexicons) -> DataFrame:
+    """Messages that only one of two classifiers takes for errors, with both probabilities, their lines and their logs."""
+    scored = lines.select("message").where(~X.is_blank(F.col("message"))).distinct()
+    for model, prob in ((now, "prob_now"), (new, "prob_new")):
+        scored = nb.score(scored, model, lex).withColumnRenamed("prob", prob).drop("rate")
+    changed = scored.where((F.col("prob_now") >= FINDING_THRESHOLD) != (F.col("prob_new") >= FINDING_THRESHOLD))
+    return (lines.select("log_file", "line_no", "message").distinct().join(changed, "message").groupBy("message", "prob_now", "prob_new")
+            .agg(F.count("*").alias("lines"), F.countDistinct("log_file").alias("logs")))
+
+
+def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Log messages whose verdict would change with the classifier trained from the files on disk."""
+    return changed_verdicts(tables.log_lines(spark, folder), stored_model(spark, folder), file_model(spark, folder), lexicons(spark, folder))

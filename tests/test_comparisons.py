@@ -111,3 +111,61 @@ def test_a_fold_whose_others_lack_a_label_has_no_verdicts(spark):
     got = rows_of(validation.cross_validate(spark.createDataFrame(rows, "source_file string, message string, label boolean"), Lexicons()))
     assert got[0] == (0, 1, 0, None, None, None, None)
     assert [r[:3] for r in got] == [(0, 1, 0), (1, 0, 1), (2, 0, 1)] and got[1][3] == 0
+
+
+def test_breakages_last_until_a_build_passes(spark):
+    rows = [task(1, "Fail", 0), task(1, "Fail", 0), task(2, "Fail", 30), task(3, "Warning", 31), task(4, "Pass", 60), task(5, "Pass", 61), task(6, "fail", 62, "T1"),
+            task(7, "Fail", 0, "t2"), task(8, "Fail", 1, "t2"), task(9, "Pass", 0, "t3")]
+    h = lambda n: T0 + timedelta(hours=n)
+    assert rows_of(nightly.breakages(spark.createDataFrame(rows, TASKS))) == sorted(
+        [("T1", "p", None, h(0), 1, 2, h(60)), ("T1", "p", None, h(62), 6, 1, None), ("t2", "p", None, h(0), 7, 2, None)], key=repr)
+
+
+def test_the_first_failed_build_explains_a_breakage(spark, tmp_path):
+    corpus = [("error/a.txt", "link failed", True)] * 3 + [("pass/b.txt", "build ok", False)] * 4
+    model = nb.train_and_save(spark.createDataFrame(corpus, "source_file string, message string, label boolean"), Lexicons(), str(tmp_path / "m"))
+    lines = spark.createDataFrame([(log(1), 0, "link failed"), (log(1, time=6), 0, "failed"), (log(2), 0, "link failed"), (log(3), 0, "build ok")], "log_file string, line_no int, message string")
+    broken = nightly.breakages(spark.createDataFrame([task(1, "Fail", 0), task(2, "Fail", 1), task(3, "Fail", 0, "t2"), task(4, "Fail", 0, "t3"), task(None, "Fail", 0, "t4")], TASKS))
+    got = nightly.explain_breakages(broken, lines, model, Lexicons()).collect()
+    assert sorted((r.testcase, r.root_cause) for r in got if r.root_cause) == [("t1", "link failed")] and len(got) == 4
+
+
+def test_durations_shift_where_the_parts_differ_most(spark):
+    def build(i, ms, test, hours):
+        return task(i, "Pass", hours, test)[:-1] + (f"0:00:00.{ms:03d}",)
+    rows = [build(i, ms, "t1", 10 * i) for i, ms in enumerate([10, 10, 30, 30, 20])] + [build(9, 10, "t1", 0)[:-1] + ("?",), build(1, 10, "t1", 10)]
+    rows += [build(i, ms, "t2", i) for i, ms in enumerate([10, 30, 10])] + [build(i, 7, "t3", i) for i in range(3)] + [build(1, 5, "t4", 0), build(2, 9, "t4", 0)]
+    got = {r.testcase: tuple(r)[3:] for r in nightly.shifts(spark.createDataFrame(rows, TASKS)).collect()}
+    assert set(got) == {"t1", "t2", "t4"}
+    assert got["t1"] == (5, T0 + timedelta(hours=20), 10.0, pytest.approx(80 / 3), pytest.approx(0.8333, abs=1e-4))
+    assert got["t2"][:4] == (3, T0 + timedelta(hours=1), 10.0, 20.0) and got["t2"][4] == pytest.approx(0.25)
+    assert got["t4"] == (2, T0, 5.0, 9.0, pytest.approx(1.0))
+
+
+def test_changed_verdicts(spark, tmp_path):
+    schema = "source_file string, message string, label boolean"
+    train = lambda name, a, b: nb.train_and_save(spark.createDataFrame([("error/a.txt", a, True)] * 3 + [("pass/b.txt", b, False)] * 4, schema), Lexicons(), str(tmp_path / name))
+    one, two = train("one", "link failed", "build ok"), train("two", "link ok", "build failed")
+    rows = [("a", 0, "link failed"), ("a", 0, "link failed"), ("b", 1, "failed"), ("b", 2, "failed"), ("b", 3, "Failed"), ("b", 4, " "), ("c", 0, "build"), ("c", 1, "other")]
+    got = validation.changed_verdicts(spark.createDataFrame(rows, "log_file string, line_no int, message string"), one, two, Lexicons()).collect()
+    assert sorted((r.message, r.lines, r.logs, r.prob_now >= 0.5, r.prob_new >= 0.5) for r in got) == [
+        ("Failed", 1, 1, True, False), ("failed", 2, 1, True, False), ("link failed", 1, 1, True, False)]
+
+
+RESULTS = [task(1, "Pass", 0), task(2, "Pass", 0), task(3, "Fail", 0), task(4, "Fail", 0), task(4, "Pass", 0), task(5, None, 0), task(6, "Fail", 0)]
+
+
+def test_alarms_of_passing_builds(spark):
+    rows = [(log(1), 0, "Error: disk 7 full"), (log(1), 1, "error: disk 8 full"), (log(2), 0, "error: disk 8 full"), (log(3), 0, "ERROR: disk 1 full"), (log(4), 0, "error: disk full"),
+            (log(3), 1, "only failing"), (log(5), 0, "not judged"), (log(1, "other.log"), 0, "no build log"), (log(1), 5, "0x12")]
+    got = failures.alarms_of_passing_builds(spark.createDataFrame(rows, "log_file string, line_no int, message string"), spark.createDataFrame(RESULTS, TASKS), [])
+    assert rows_of(got) == [("", 1, 0, "0x12"), ("error disk full", 2, 2, "Error: disk 7 full")]
+
+
+def test_telling_phrases(spark):
+    rows = [(log(3), 0, "Cannot open the file"), (log(4), 0, "cannot  open the file"), (log(4), 1, "cannot open the file"), (log(1), 0, "we open the door"), (log(3), 1, "disk 7 is full"),
+            (log(4), 2, "disk 8 is full"), (log(3), 2, "no such file"), (log(4), 3, "no such file"), (log(3), 3, "build ok"), (log(4), 4, "build ok"), (log(1), 1, "build ok"), (log(2), 0, "build ok"),
+            (log(5), 0, "cannot open"), (log(3), 4, "once only")]
+    got = failures.telling_phrases(spark.createDataFrame(rows, "log_file string, line_no int, message string"), spark.createDataFrame(RESULTS, TASKS), Lexicons(phrases=("no such",)))
+    # Builds 3 and 4 failed and have logs, 1 and 2 passed. "open the" stands in half of the passing logs.
+    assert rows_of(got) == [("cannot open the file", 2, 0), ("is full", 2, 0), ("open the", 2, 1), ("such file", 2, 0)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.llm.staging import stage
+from logsieve.llm.staging import discard, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = large.distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        stars = stage(small.select("e.a", "e.b").where("a != b").distinct(), "links")
+        last, stars = stars, stage(small.select("e.a", "e.b").where("a != b").distinct(), "links")
+        discard(last)
         now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break

@@ -13,7 +13,9 @@ are pivots: one is compared with its whole region, what lies within the link
 distance of it joins its component, and only documents that are still apart
 become the next pivots. A region is settled when all its documents have been
 pivots or are connected, so large groups of near copies cost one comparison a
-document, and no link between components is missed.
+document, and no link between components is missed. Copies of a text are often
+nearer to it than to each other, so the first pivot is the document that shares
+its regions with the most others.
 
 The symmetric difference of two sets bounds their distance. Short parity
 sketches give a lower bound of it, which rules out nearly all far pairs, so only
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from logsieve.llm.components import connected_components
 from logsieve.llm.frequent import most_frequent
-from logsieve.llm.staging import stage
+from logsieve.llm.staging import discard, stage
 from logsieve.llm.words import batch_slices, gram_hashes, word_hashes
 from logsieve.sources.tables import read_table
 
@@ -183,12 +185,13 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
 def _merge_equal_regions(regions: DataFrame) -> DataFrame:
     """One region for all that have the same members, with the most room that any of them leaves.
 
-    Near copies share most of their shingles, so the same group fills many regions.
+    Near copies share most of their shingles, so the same group fills many
+    regions. ``met`` adds up the members of the regions that became one.
     """
     regions = regions.groupBy("key", "a").agg(F.max("n").alias("n"), F.max("room").alias("room"))
-    members = regions.groupBy("key").agg(F.xxhash64(F.count("*"), F.sum(F.xxhash64("a").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("a", F.lit(1)))).alias("same"))
+    members = regions.groupBy("key").agg(F.xxhash64(F.count("*"), F.sum(F.xxhash64("a").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("a", F.lit(1)))).alias("same"), F.count("*").alias("members"))
     return (regions.join(members, "key").groupBy(F.col("same").alias("key"), "a")
-            .agg(F.max("n").alias("n"), F.max("room").alias("room")))
+            .agg(F.max("room").alias("room"), F.sum("members").alias("met")))
 
 
 def _may_link(n, sketch, other_n, other_sketch, percent: int):
@@ -202,7 +205,7 @@ def _may_link(n, sketch, other_n, other_sketch, percent: int):
 
 
 def _links(pairs: DataFrame, docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
+    """The pairs (a, b) whose sets are similar enough. ``pairs`` is a stored table, which is deleted.
 
     Only the texts of these pairs are read again. Their ids are stored first, so
     that Spark knows how few they are before it decides to shuffle any text.
@@ -213,8 +216,11 @@ def _links(pairs: DataFrame, docs: DataFrame, named: DataFrame, percent: int) ->
     sets = stage(_map_sets(texts, lambda _, sets: _set_columns(sets), "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
     shared = F.size(F.array_intersect("sa", "sb"))
     others = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")).join(pairs.select("b"), "b", "left_semi")
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a").join(others, "b")
-            .where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b"))
+    links = stage(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a").join(others, "b")
+                  .where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b"), "links")
+    for table in (pairs, holders, sets):
+        discard(table)
+    return links
 
 
 def _pivot_tests(here: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -222,18 +228,20 @@ def _pivot_tests(here: DataFrame, pivots: int, percent: int) -> tuple[DataFrame,
 
     ``here`` has the members of each region with their components. Members of a
     region's largest component need not be pivots, since all others meet them.
-    About ``pivots`` of the others are taken, at least one. Members are compared
-    in slices, so that a large region keeps many tasks busy.
+    About ``pivots`` of the others are taken, first of all the one with the most
+    ``weight`` in the smallest components. Members are compared in slices, so that
+    a large region keeps many tasks busy.
     """
-    by_size = F.struct("size", "component")
-    open_regions = (here.groupBy("key", "component").agg(F.count("*").alias("size"), F.min("a").alias("least")).groupBy("key")
-                    .agg(F.max_by("component", by_size).alias("main"), F.min_by("least", by_size).alias("first"),
+    # Of equal components the lightest is the main one, and the heaviest gives the pivot: they are never the same.
+    by_size = F.struct("size", -F.col("top.weight"), "component")
+    open_regions = (here.groupBy("key", "component").agg(F.count("*").alias("size"), F.max(F.struct("weight", "a")).alias("top")).groupBy("key")
+                    .agg(F.max_by("component", by_size).alias("main"), F.min_by("top.a", by_size).alias("first"),
                          F.sum("size").alias("members"), F.max("size").alias("largest"), F.count("*").alias("parts"))
                     .where("parts > 1").withColumn("slices", F.expr(f"members div {SLICE} + 1")))
     chosen = (F.col("component") != F.col("main")) & (
         (F.col("a") == F.col("first")) | (F.pmod(F.xxhash64("a"), F.col("members") - F.col("largest")) < pivots - 1))
     here = stage(here.join(open_regions, "key").withColumn("pivot", chosen).withColumn("slice", F.pmod(F.xxhash64("a", F.lit(1)), "slices"))
-                 .select("key", "a", "n", "room", "sketch", "component", "pivot", "slice", "slices"), "regions")
+                 .select("key", "a", "n", "room", "weight", "sketch", "component", "pivot", "slice", "slices"), "regions")
     pivot = here.where("pivot").select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), F.col("a").alias("b"), F.col("n").alias("nb"),
                                        F.col("room").alias("rb"), F.col("sketch").alias("sb"), F.col("component").alias("cb"))
     near = (_can_link(F.col("n"), F.col("room"), F.col("nb"), F.col("rb"), percent, F.least)
@@ -263,13 +271,16 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pe
     one, other = (sketches.select(F.col("set").alias(c), F.struct("n", "sketch").alias(f"of_{c}")) for c in ("a", "b"))
     tests = (found.where("b is not null").select("a", "b").distinct().join(one, "a").join(other, "b")
              .where(_may_link(F.col("of_a.n"), F.col("of_a.sketch"), F.col("of_b.n"), F.col("of_b.sketch"), percent)).select("a", "b"))
-    regions = (_merge_equal_regions(found.where("b is null")).drop("n")
-               .join(sketches.withColumnRenamed("set", "a"), "a").select("key", "a", "n", "room", "sketch"))
+    regions = stage(_merge_equal_regions(found.where("b is null")), "regions")
+    weights = regions.groupBy("a").agg(F.sum("met").alias("weight"))
+    about = weights.join(sketches.withColumnRenamed("set", "a"), "a")
+    here = regions.join(about, "a").select("key", "a", "n", "room", "weight", "sketch", F.col("a").alias("component"))
 
-    here, pivots = regions.withColumn("component", F.col("a")), 1
+    pivots, last = 1, regions
     component = links = None
     while True:
         more, here = _pivot_tests(here, pivots, percent)
+        discard(last)
         if links is not None and here.isEmpty():
             break  # every region is settled: its documents were all pivots or are connected
         tests = stage((more if links is not None else tests.unionByName(more)).distinct(), "pairs")
@@ -277,8 +288,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pe
         links = new if component is None else new.unionByName(component.select(F.col("id").alias("a"), F.col("component").alias("b")))
         component = connected_components(links)
         # A pivot has met its whole region.
-        here = (here.where("not pivot").select("key", "a", "n", "room", "sketch").join(component, F.col("a") == component["id"], "left")
-                .select("key", "a", "n", "room", "sketch", F.coalesce("component", "a").alias("component")))
+        last, here = here, (here.where("not pivot").select("key", "a", "n", "room", "weight", "sketch").join(component, F.col("a") == component["id"], "left")
+                            .select("key", "a", "n", "room", "weight", "sketch", F.coalesce("component", "a").alias("component")))
         pivots *= GROWTH
     whole = (named.join(component, named["set"] == component["id"], "left")
              .select("_id", "n_shingles", F.coalesce("component", "set").alias("component")))

@@ -19,24 +19,39 @@ from logsieve.llm.staging import stage
 from logsieve.sources.tables import read_table
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from the columns of ``docs``."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name = "_" + name
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     weights = train_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, weights, out="_score").where(F.col("_score") >= THRESHOLD).drop("_score")
+    score = unused_name(docs, "score")
+    return score_quality(docs, weights, out=score).where(F.col(score) >= THRESHOLD).select(docs.columns)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Adds ``_row``, a key of each row's own. It is stored, so that all readers see the same one."""
-    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """(``docs`` with a key of each row's own, the name of the key).
+
+    The rows of a stored table are known by their file and their place in it.
+    Anything else is stored first, so that all readers see the same rows.
+    """
+    plan = docs._jdf.queryExecution().analyzed().getClass().getSimpleName()
+    stored = plan == "LogicalRelation" and docs.inputFiles()    # a table as it was read, without any further step
+    docs, key = docs if stored else stage(docs, "documents"), unused_name(docs, "row")
+    return docs.withColumn(key, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))), key
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies. A null id comes last."""
-    keyed = with_row_keys(docs)
-    groups = join_similar(keyed, "_row").select("_row", "component_id").join(keyed.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("first"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    keyed, key = with_row_keys(docs)
+    groups = join_similar(keyed, key).select(key, "component_id").join(keyed.select(key, F.col("doc_id").alias("id")), key)
+    first = F.min(F.struct(F.col("id").isNull(), "id", F.col(key).alias("row"))).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select(F.col("first.row").alias(key))
+    return keyed.join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,18 +60,19 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> D
     The passages must fill a run of at least ``WINDOW`` words or more than half of
     the document: an item of a word or two says nothing about a text that happens to use it.
     """
-    keyed = with_row_keys(docs)
-    found = find_passages(keyed, read_table(spark, folder, "benchmark"), "_row")
+    keyed, key = with_row_keys(docs)
+    found = find_passages(keyed, read_table(spark, folder, "benchmark"), key)
     long = F.exists("spans", lambda span: span["end"] - span["first"] >= WINDOW)
-    hit = found.where(long | (2 * F.col("n_hit") > F.col("n_words"))).select("_row")
-    return keyed.join(hit, "_row", "left_anti").select(docs.columns)
+    hit = found.where(long | (2 * F.col("n_hit") > F.col("n_words"))).select(key)
+    return keyed.join(hit, key, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the documents that the mix takes, with how often it takes them."""
-    keyed = with_row_keys(docs.drop("copies"))
-    taken = mix_sources(keyed, keep=("_row",)).where("copies > 0").select("_row", "copies")
-    return keyed.join(taken, "_row").select(*[c for c in docs.columns if c != "copies"], "copies")
+    """Keeps the documents that the mix takes, with how often it takes them (``copies``, which replaces a column of that name)."""
+    keyed, key = with_row_keys(docs)
+    chosen = keyed.select("doc_id", "text", "source", F.col(key).alias("row"))
+    taken = mix_sources(chosen, keep=("row",)).where("copies > 0").select(F.col("row").alias(key), F.col("copies").alias("_taken_copies"))
+    return keyed.join(taken, key).select(*[c for c in docs.columns if c != "copies"], F.col("_taken_copies").alias("copies"))
 
 
 STAGES = [

@@ -43,6 +43,7 @@ COMMON = 1 << 19        # common shingles that all tasks know, at most
 SMALL_REGION = 8        # documents that are compared pair by pair
 SKETCH = 1024           # bits that stand for a set when far pairs are ruled out
 SLICE = 1024            # members of a region that are compared in one group, about
+BITMAP = 19             # 2**19 words of 64 bits tell which texts to read again
 GROWTH = 16             # how many times more pivots each pass takes
 
 
@@ -207,18 +208,30 @@ def _may_link(n, sketch, other_n, other_sketch, percent: int):
 def _links(pairs: DataFrame, docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough. ``pairs`` is a stored table, which is deleted.
 
-    Only the texts of these pairs are read again. Their ids are stored first, so
-    that Spark knows how few they are before it decides to shuffle any text.
+    Only the texts of these pairs are read again. They are picked out where Spark
+    reads them, by a bitmap of fixed size, so no text is shuffled; the few others
+    that it lets through match no pair.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    holders = stage(named.join(ids, "set", "left_semi").groupBy("set").agg(F.min("_id").alias("holder")).select("holder").distinct(), "holders")
-    texts = docs.join(holders, F.col("_id").eqNullSafe(F.col("holder")), "left_semi")
+    hashes = named.join(ids, "set", "left_semi").groupBy("set").agg(F.min("_id").alias("holder")).select(F.xxhash64("holder").alias("h"))
+    marks = hashes.groupBy(F.shiftrightunsigned("h", 64 - BITMAP).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(h & 63)))").alias("bits")).toArrow()
+    words = np.zeros(1 << BITMAP, np.uint64)
+    words[marks["word"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
+    sent = docs.sparkSession.sparkContext.broadcast(words)
+
+    def pick(batches):
+        for batch in batches:
+            h = batch.column("_h").to_numpy().view(np.uint64)
+            marked = sent.value[h >> np.uint64(64 - BITMAP)] >> (h & np.uint64(63)) & np.uint64(1)
+            yield batch.filter(pa.array(marked == 1)).select(["_text"])
+
+    texts = docs.select("_text", F.xxhash64("_id").alias("_h")).mapInArrow(pick, "_text string")
     sets = stage(_map_sets(texts, lambda _, sets: _set_columns(sets), "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
     shared = F.size(F.array_intersect("sa", "sb"))
     others = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")).join(pairs.select("b"), "b", "left_semi")
     links = stage(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a").join(others, "b")
                   .where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b"), "links")
-    for table in (pairs, holders, sets):
+    for table in (pairs, sets):
         discard(table)
     return links
 

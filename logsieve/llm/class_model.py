@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.staging import stage
+from logsieve.llm.staging import discard, stage
 from logsieve.llm.words import batch_slices, word_hashes
 from logsieve.sources.tables import read_table
 
@@ -42,12 +42,35 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), np.bincount(rows, minlength=len(texts)) + 1), tokens
 
 
-def find(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Place of each token in the sorted table, or its length if absent."""
-    if not len(table):
-        return np.zeros(len(tokens), np.int64)
-    at = np.searchsorted(table, tokens)
-    return np.where(table[np.minimum(at, len(table) - 1)] == tokens, at, len(table))
+class Places:
+    """Finds hashes in a sorted table of them. The leading bits of a hash tell where to begin."""
+
+    def __init__(self, table: np.ndarray):
+        self.table = table
+        bits = max(len(table).bit_length() + 1, 1)
+        self.shift = np.uint64(64 - bits)
+        starts = np.cumsum(np.bincount((table >> self.shift).astype(np.int64), minlength=1 << bits))
+        self.starts = np.append(0, starts[:-1]).astype(np.int32)
+
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """Place of each token in the table, or the table's length if absent."""
+        table, last = self.table, len(self.table) - 1
+        if last < 0:
+            return np.zeros(len(tokens), np.int64)
+        at = self.starts[tokens >> self.shift].astype(np.int64)
+        behind = np.flatnonzero(table[np.minimum(at, last)] < tokens)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[table[np.minimum(at[behind], last)] < tokens[behind]]
+            behind = behind[at[behind] <= last]
+        return np.where(table[np.minimum(at, last)] == tokens, at, len(table))
+
+
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(each distinct integer, how often it occurs), sorted."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys)))
 
 
 def _count_up(docs: DataFrame, keys, key: str) -> DataFrame:
@@ -55,7 +78,7 @@ def _count_up(docs: DataFrame, keys, key: str) -> DataFrame:
     def count(batches):
         for batch in batches:
             for part in batch_slices(batch, "_text", 1 << 24):
-                found, n = np.unique(keys(part.column("_text")), return_counts=True)
+                found, n = tally(keys(part.column("_text")))
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], [key, "n"])
 
     return docs.select("_text").mapInArrow(count, f"{key} long, n long").groupBy(key).agg(F.sum("n").alias("n"))
@@ -132,14 +155,15 @@ def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, fi
 
         def look_up(batches, sent=sent):
             hashes, known = sent.value
+            places, known = Places(hashes), np.append(known, 0)
             for batch in batches:
                 for part in batch_slices(batch, "_text", 1 << 24):
                     row, tokens = tokens_of(part.column("_text"))
                     values = part.column("_values").flatten().to_numpy()
                     if not len(values):
                         values = np.full(len(tokens), every - 1)
-                    at = find(hashes, tokens)
-                    yield part, row, tokens, np.where(at < len(hashes), np.append(known, 0)[at], values)
+                    at = places.find(tokens)
+                    yield part, row, tokens, np.where(at < len(hashes), known[at], values)
 
         def keep(batches, look_up=look_up):
             for part, row, _, values in look_up(batches):
@@ -167,11 +191,12 @@ def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_wo
     def neighbours(parts):
         for _, _, tokens, values in parts:
             of = values % every
-            found, at = np.unique(tokens, return_inverse=True)
+            found = tally(tokens)[0]
+            at = Places(found).find(tokens)
             value = np.empty(len(found), np.int64)
             value[at] = values
             # A slice ends with END, which also stands before its first word.
-            keys, n = np.unique(np.concatenate([at * sides + np.roll(of, 1), at * sides + every + np.roll(of, -1)]), return_counts=True)
+            keys, n = tally(np.concatenate([at * sides + np.roll(of, 1), at * sides + every + np.roll(of, -1)]))
             ends = np.searchsorted(keys, np.arange(len(found) + 1) * sides).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(value),
                                               pa.ListArray.from_arrays(pa.array(ends), pa.array(n * sides + keys % sides))], ["word", "value", "near"])
@@ -202,10 +227,12 @@ def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_wo
             n, side = np.divmod(near.flatten().to_numpy(), sides)
             at = np.repeat(at, np.diff(near.offsets.to_numpy()))
             counts = np.bincount(at * sides + side, n, len(first) * sides).reshape(-1, sides)
-            yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(table["value"].to_numpy()[first] // every),
-                                              pa.array((counts @ logs.T).argmax(axis=1))], ["word", "n", "class"])
+            n = counts[:, :every].sum(axis=1).astype(np.int64)     # something stands before every token
+            yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(n), pa.array((counts @ logs.T).argmax(axis=1))], ["word", "n", "class"])
 
-    return stage(near.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, n long, class long"), "word-classes")
+    placed = stage(near.select("word", "near").repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, n long, class long"), "word-classes")
+    discard(near)
+    return placed
 
 
 @dataclass
@@ -236,10 +263,10 @@ def train_class_model(docs: DataFrame, text: str = "text", clustered: int = CLUS
 
     most = np.sort(counts.orderBy(F.desc("n"), "word").limit(clustered).toArrow()["word"].to_numpy().view(np.uint64))
     m, every = len(most), classes + 1
-    sent = docs.sparkSession.sparkContext.broadcast(most)
+    sent = docs.sparkSession.sparkContext.broadcast(Places(most))
 
     def pairs(texts):
-        at = find(sent.value, tokens_of(texts)[1])
+        at = sent.value.find(tokens_of(texts)[1])
         return np.roll(at, 1) * (m + 1) + at
 
     of = exchange(_matrix(_count_up(docs, pairs, "pair"), m + 1), classes)

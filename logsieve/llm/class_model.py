@@ -47,10 +47,9 @@ class Places:
 
     def __init__(self, table: np.ndarray):
         self.table = table
-        bits = max(len(table).bit_length() + 1, 1)
+        bits = max(len(table).bit_length(), 1)
         self.shift = np.uint64(64 - bits)
-        starts = np.cumsum(np.bincount((table >> self.shift).astype(np.int64), minlength=1 << bits))
-        self.starts = np.append(0, starts[:-1]).astype(np.int32)
+        self.starts = np.searchsorted(table, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """Place of each token in the table, or the table's length if absent."""
@@ -151,13 +150,13 @@ def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, fi
         block = words.where(F.pmod("word", F.lit(blocks)) == i).select("word", (F.col("n") * every + F.col("class")).alias("value")).toArrow()
         hashes = block["word"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        sent = docs.sparkSession.sparkContext.broadcast((hashes[order], block["value"].to_numpy()[order]))
+        sent = docs.sparkSession.sparkContext.broadcast((hashes[order], np.append(block["value"].to_numpy()[order], 0)))
 
         def look_up(batches, sent=sent):
             hashes, known = sent.value
-            places, known = Places(hashes), np.append(known, 0)
+            places = Places(hashes)
             for batch in batches:
-                for part in batch_slices(batch, "_text", 1 << 24):
+                for part in batch_slices(batch, "_text"):
                     row, tokens = tokens_of(part.column("_text"))
                     values = part.column("_values").flatten().to_numpy()
                     if not len(values):
@@ -196,7 +195,8 @@ def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_wo
             value = np.empty(len(found), np.int64)
             value[at] = values
             # A slice ends with END, which also stands before its first word.
-            keys, n = tally(np.concatenate([at * sides + np.roll(of, 1), at * sides + every + np.roll(of, -1)]))
+            at *= sides
+            keys, n = tally(np.concatenate([at + np.roll(of, 1), at + every + np.roll(of, -1)]))
             ends = np.searchsorted(keys, np.arange(len(found) + 1) * sides).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(value),
                                               pa.ListArray.from_arrays(pa.array(ends), pa.array(n * sides + keys % sides))], ["word", "value", "near"])

@@ -76,7 +76,7 @@ def _count_up(docs: DataFrame, keys, key: str) -> DataFrame:
     """(key, n): how often ``keys(texts)`` gives each integer over all of ``docs``."""
     def count(batches):
         for batch in batches:
-            for part in batch_slices(batch, "_text", 1 << 24):
+            for part in batch_slices(batch, "_text"):
                 found, n = tally(keys(part.column("_text")))
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], [key, "n"])
 
@@ -140,9 +140,10 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, finish, schema: str, block_words: int) -> DataFrame:
     """``finish`` of (batch, row of each token, token, its value) over the texts of ``docs``.
 
-    A value is a word's count times ``every`` plus its class; a word that is not
-    in ``words`` has no count and the last class. The words are looked up in
-    blocks of about ``block_words``, each sent to all tasks.
+    A value is a word's count times ``every`` plus its class, in as few bytes as
+    hold all of them; a word that is not in ``words`` has no count and the last
+    class. The words are looked up in blocks of about ``block_words``, each sent
+    to all tasks.
     """
     blocks = -(-n_words // block_words) or 1
     docs = docs.withColumn("_values", F.array().cast("array<long>"))
@@ -150,7 +151,8 @@ def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, fi
         block = words.where(F.pmod("word", F.lit(blocks)) == i).select("word", (F.col("n") * every + F.col("class")).alias("value")).toArrow()
         hashes = block["word"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        sent = docs.sparkSession.sparkContext.broadcast((hashes[order], np.append(block["value"].to_numpy()[order], 0)))
+        known = np.append(block["value"].to_numpy()[order], every - 1)
+        sent = docs.sparkSession.sparkContext.broadcast((hashes[order], known.astype(np.min_scalar_type(known.max()))))
 
         def look_up(batches, sent=sent):
             hashes, known = sent.value
@@ -160,14 +162,14 @@ def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, fi
                     row, tokens = tokens_of(part.column("_text"))
                     values = part.column("_values").flatten().to_numpy()
                     if not len(values):
-                        values = np.full(len(tokens), every - 1)
+                        values = known[-1:]
                     at = places.find(tokens)
                     yield part, row, tokens, np.where(at < len(hashes), known[at], values)
 
         def keep(batches, look_up=look_up):
             for part, row, _, values in look_up(batches):
                 ends = np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows))).astype(np.int32)
-                found = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+                found = pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int64)))
                 yield pa.RecordBatch.from_arrays([found if c == "_values" else part.column(c) for c in part.schema.names], part.schema.names)
 
         if i < blocks - 1:  # one block in a task's memory at a time
@@ -189,28 +191,27 @@ def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_wo
 
     def neighbours(parts):
         for _, _, tokens, values in parts:
-            of = values % every
             found = tally(tokens)[0]
             at = Places(found).find(tokens)
-            value = np.empty(len(found), np.int64)
-            value[at] = values
+            of = np.empty(len(found), np.int64)
+            of[at] = values
             # A slice ends with END, which also stands before its first word.
             at *= sides
-            keys, n = tally(np.concatenate([at + np.roll(of, 1), at + every + np.roll(of, -1)]))
+            keys, n = tally(np.concatenate([at + np.roll(values, 1), at + every + np.roll(values, -1)]))
             ends = np.searchsorted(keys, np.arange(len(found) + 1) * sides).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(value),
-                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(n * sides + keys % sides))], ["word", "value", "near"])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(of),
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(n * sides + keys % sides))], ["word", "class", "near"])
 
     def class_pairs(batches):
         for batch in batches:
             near = batch.column("near")
-            of = np.repeat(batch.column("value").to_numpy() % every, np.diff(near.offsets.to_numpy()))
+            of = np.repeat(batch.column("class").to_numpy(), np.diff(near.offsets.to_numpy()))
             n, side = np.divmod(near.flatten().to_numpy(), sides)
             before = side < every
             table = np.bincount(side[before] * every + of[before], n[before], every * every).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table)), pa.array(table[table > 0])], ["pair", "n"])
 
-    near = stage(_read_tokens(docs, words, n_words, every, neighbours, "word long, value long, near array<long>", block_words), "word-neighbours")
+    near = stage(_read_tokens(docs, words.withColumn("n", F.lit(0)), n_words, every, neighbours, "word long, class long, near array<long>", block_words), "word-neighbours")
     after = _matrix(near.mapInArrow(class_pairs, "pair long, n long"), every)
     beside = np.stack([after.T, after], axis=1)     # by class: what stands before it, and after it
     share = beside.sum(axis=0) / max(after.sum(), 1)
@@ -277,11 +278,11 @@ def train_class_model(docs: DataFrame, text: str = "text", clustered: int = CLUS
 
     def class_pairs(parts):
         for _, _, _, values in parts:
-            of = values % every
+            of = values.astype(np.int64)
             table = np.bincount(np.roll(of, 1) * every + of, minlength=every * every)
             yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table)), pa.array(table[table > 0])], ["pair", "n"])
 
-    after = _matrix(_read_tokens(docs, words, n_words, every, class_pairs, "pair long, n long", block_words), every)
+    after = _matrix(_read_tokens(docs, words.withColumn("n", F.lit(0)), n_words, every, class_pairs, "pair long, n long", block_words), every)
     mass = after.sum(axis=0)
     mass[-1] = PSEUDO
     after[:, -1] += after.sum(axis=1) * PSEUDO / max(n_tokens, 1)   # an unknown word may follow any class

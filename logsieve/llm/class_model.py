@@ -152,7 +152,10 @@ def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, fi
         hashes = block["word"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
         known = np.append(block["value"].to_numpy()[order], every - 1)
-        sent = docs.sparkSession.sparkContext.broadcast((hashes[order], known.astype(np.min_scalar_type(known.max()))))
+        known = known.astype(np.min_scalar_type(known.max()))
+        hashes = hashes[order]
+        del block, order    # the driver need not hold them while it sends the rest
+        sent = docs.sparkSession.sparkContext.broadcast((hashes, known))
 
         def look_up(batches, sent=sent):
             hashes, known = sent.value

@@ -23,7 +23,8 @@ from logsieve.llm.staging import discard, stage
 from logsieve.llm.words import batch_slices, word_hashes
 from logsieve.sources.tables import read_table
 
-BLOCK_WORDS = 1 << 22   # words that a task holds at once
+BLOCK_WORDS = 1 << 22   # words that the driver sends at once
+BLOCKS_HELD = 12        # blocks that a task looks words up in at once
 CLUSTERED = 2048        # most frequent words, which give the classes a start
 CLASSES = 64
 SWEEPS = 8              # over these words
@@ -142,12 +143,13 @@ def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, fi
 
     A value is a word's count times ``every`` plus its class, in as few bytes as
     hold all of them; a word that is not in ``words`` has no count and the last
-    class. The words are looked up in blocks of about ``block_words``, each sent
-    to all tasks.
+    class. The words are sent to all tasks in blocks of about ``block_words``.
+    Only where there are more than ``BLOCKS_HELD`` blocks are the texts stored
+    again, with the values found so far.
     """
     blocks = -(-n_words // block_words) or 1
-    docs = docs.withColumn("_values", F.array().cast("array<long>"))
-    for i in range(blocks):
+
+    def send(i):
         block = words.where(F.pmod("word", F.lit(blocks)) == i).select("word", (F.col("n") * every + F.col("class")).alias("value")).toArrow()
         hashes = block["word"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
@@ -155,19 +157,28 @@ def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, fi
         known = known.astype(np.min_scalar_type(known.max()))
         hashes = hashes[order]
         del block, order    # the driver need not hold them while it sends the rest
-        sent = docs.sparkSession.sparkContext.broadcast((hashes, known))
+        return docs.sparkSession.sparkContext.broadcast((hashes, known))
 
-        def look_up(batches, sent=sent):
-            hashes, known = sent.value
-            places = Places(hashes)
+    docs = docs.withColumn("_values", F.array().cast("array<long>"))
+    for first in range(0, blocks, BLOCKS_HELD):
+        sent = [send(i) for i in range(first, min(first + BLOCKS_HELD, blocks))]
+
+        def look_up(batches, sent=sent, first=first):
+            tables = [(Places(hashes), known) for hashes, known in (block.value for block in sent)]
+            kind = np.result_type(*(known for _, known in tables))
             for batch in batches:
                 for part in batch_slices(batch, "_text"):
                     row, tokens = tokens_of(part.column("_text"))
-                    values = part.column("_values").flatten().to_numpy()
-                    if not len(values):
-                        values = known[-1:]
-                    at = places.find(tokens)
-                    yield part, row, tokens, np.where(at < len(hashes), known[at], values)
+                    if blocks == 1:
+                        places, known = tables[0]
+                        yield part, row, tokens, known[places.find(tokens)]
+                        continue
+                    values = part.column("_values").flatten().to_numpy().copy() if first else np.full(len(tokens), every - 1, kind)
+                    block_of = tokens.view(np.int64) % blocks
+                    for i, (places, known) in enumerate(tables, first):
+                        here = np.flatnonzero(block_of == i)
+                        values[here] = known[places.find(tokens[here])]
+                    yield part, row, tokens, values
 
         def keep(batches, look_up=look_up):
             for part, row, _, values in look_up(batches):
@@ -175,8 +186,10 @@ def _read_tokens(docs: DataFrame, words: DataFrame, n_words: int, every: int, fi
                 found = pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int64)))
                 yield pa.RecordBatch.from_arrays([found if c == "_values" else part.column(c) for c in part.schema.names], part.schema.names)
 
-        if i < blocks - 1:  # one block in a task's memory at a time
-            docs = stage(docs.mapInArrow(keep, docs.schema), "word-values")
+        if first + BLOCKS_HELD < blocks:
+            before, docs = docs, stage(docs.mapInArrow(keep, docs.schema), "word-values")
+            if first:
+                discard(before)
     return docs.mapInArrow(lambda batches: finish(look_up(batches)), schema)
 
 
@@ -205,6 +218,19 @@ def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_wo
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(of),
                                               pa.ListArray.from_arrays(pa.array(ends), pa.array(n * sides + keys % sides))], ["word", "class", "near"])
 
+    def total(batches):
+        for table in _grouped(batches):
+            word, near = table["word"].to_numpy(), table["near"].combine_chunks()
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[:len(word)])
+            at = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
+            n, side = np.divmod(near.flatten().to_numpy(), sides)
+            at = np.repeat(at, np.diff(near.offsets.to_numpy()))
+            counts = np.bincount(at * sides + side, n, len(first) * sides).astype(np.int64)
+            keys = np.flatnonzero(counts)
+            ends = np.searchsorted(keys, np.arange(len(first) + 1) * sides).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(table["class"].to_numpy()[first]),
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(counts[keys] * sides + keys % sides))], ["word", "class", "near"])
+
     def class_pairs(batches):
         for batch in batches:
             near = batch.column("near")
@@ -214,7 +240,9 @@ def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_wo
             table = np.bincount(side[before] * every + of[before], n[before], every * every).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table)), pa.array(table[table > 0])], ["pair", "n"])
 
-    near = stage(_read_tokens(docs, words.withColumn("n", F.lit(0)), n_words, every, neighbours, "word long, class long, near array<long>", block_words), "word-neighbours")
+    schema = "word long, class long, near array<long>"
+    found = _read_tokens(docs, words.withColumn("n", F.lit(0)), n_words, every, neighbours, schema, block_words)
+    near = stage(found.repartition("word").sortWithinPartitions("word").mapInArrow(total, schema), "word-neighbours")
     after = _matrix(near.mapInArrow(class_pairs, "pair long, n long"), every)
     beside = np.stack([after.T, after], axis=1)     # by class: what stands before it, and after it
     share = beside.sum(axis=0) / max(after.sum(), 1)
@@ -224,17 +252,15 @@ def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_wo
     logs = np.where(np.isfinite(logs), logs, 0).reshape(every, sides)[:-1]
 
     def choose(batches):
-        for table in _grouped(batches):
-            word, near = table["word"].to_numpy(), table["near"].combine_chunks()
-            first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[:len(word)])
-            at = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
+        for batch in batches:
+            near = batch.column("near")
+            at = np.repeat(np.arange(batch.num_rows), np.diff(near.offsets.to_numpy()))
             n, side = np.divmod(near.flatten().to_numpy(), sides)
-            at = np.repeat(at, np.diff(near.offsets.to_numpy()))
-            counts = np.bincount(at * sides + side, n, len(first) * sides).reshape(-1, sides)
+            counts = np.bincount(at * sides + side, n, batch.num_rows * sides).reshape(-1, sides)
             n = counts[:, :every].sum(axis=1).astype(np.int64)     # something stands before every token
-            yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(n), pa.array((counts @ logs.T).argmax(axis=1))], ["word", "n", "class"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array((counts @ logs.T).argmax(axis=1))], ["word", "n", "class"])
 
-    placed = stage(near.select("word", "near").repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, n long, class long"), "word-classes")
+    placed = stage(near.select("word", "near").mapInArrow(choose, "word long, n long, class long"), "word-classes")
     discard(near)
     return placed
 
@@ -277,7 +303,8 @@ def train_class_model(docs: DataFrame, text: str = "text", clustered: int = CLUS
     start = docs.sparkSession.createDataFrame(pa.table({"word": most.view(np.int64), "class": of[:-1].astype(np.int64)}))
     words = counts.join(F.broadcast(start), "word", "left").select("word", "n", F.coalesce("class", F.lit(classes)).alias("class"))
     for _ in range(CORPUS_SWEEPS):
-        words = _sweep(docs, words, n_words, every, block_words)
+        before, words = words, _sweep(docs, words, n_words, every, block_words)
+        discard(before)
 
     def class_pairs(parts):
         for _, _, _, values in parts:

@@ -57,6 +57,22 @@ def test_a_score_multiplies_class_and_word_probabilities(spark):
         assert r.score == pytest.approx(want)
 
 
+def test_many_blocks_of_words_score_alike_and_store_no_texts(spark, monkeypatch):
+    rnd = random.Random(5)
+    df = spark.createDataFrame([(i, " ".join(f"w{rnd.randrange(40)}" for _ in range(9))) for i in range(50)], "doc_id long, text string")
+    stored, stage = [], class_model.stage
+    monkeypatch.setattr(class_model, "stage", lambda df, name: stored.append(name) or stage(df, name))
+
+    def scores(block_words):
+        model, words = class_model.train_class_model(df, clustered=10, classes=4, block_words=block_words)
+        return {r.doc_id: pytest.approx(r.score) for r in class_model.score_texts(df, model, words).collect()}
+
+    want = scores(1000)
+    assert scores(5) == want and "word-values" not in stored
+    monkeypatch.setattr(class_model, "BLOCKS_HELD", 3)     # more words than a task holds
+    assert scores(5) == want and "word-values" in stored
+
+
 def test_places_of_hashes():
     rnd = np.random.default_rng(1)
     for n in (0, 1, 2, 1000):

@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from logsieve.functions import common_text
 from logsieve.operators import clustering as C
 from logsieve.operators import similarity as SIM
 
@@ -77,3 +78,33 @@ def test_approx_pairs_are_true_pairs(spark):
     assert got <= exact.keys()
     strong = {k for k, v in exact.items() if v >= 0.7}
     assert len(got & strong) >= 0.9 * len(strong)
+
+
+def test_bound_and_ratio_equal_plain_definitions():
+    rnd = random.Random(11)
+    texts = ["".join(rnd.choice("abcé ") for _ in range(rnd.choice([1, 9, 63, 64, 65, 130, 210]))) for _ in range(40)] + ["", "😀a"]
+
+    def subsequence(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            new = [0]
+            for j, y in enumerate(b):
+                new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
+            row = new
+        return row[-1]
+
+    assert common_text.common_lengths(texts, texts[::-1]).tolist() == [[subsequence(a, b) for b in texts[::-1]] for a in texts]
+    for b in texts[:-2]:
+        assert list(common_text.ratios(texts, b)) == [difflib.SequenceMatcher(None, a, b).ratio() for a in texts]
+
+
+def test_pairs_are_neither_joined_nor_broadcast(spark):
+    df = spark.range(300).selectExpr("concat('error in step ', id) AS signature")
+    plan = SIM.similar_pairs(df, tile=50)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1 and "band" in plan.split("Join")[1].splitlines()[0]     # with the table of length bands
+
+
+def test_large_groups_of_approximate_pairs_are_split_without_loss(spark):
+    df = spark.range(60).selectExpr("concat('cannot open project file number ', id) AS signature")
+    whole, parts = ([(r.a, r.b) for r in SIM.approx_similar_pairs(df, tile=n).collect()] for n in (500, 7))
+    assert sorted(whole) == sorted(parts) and len(set(parts)) == len(parts) > 3000

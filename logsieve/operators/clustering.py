@@ -26,13 +26,13 @@ round cap raises an error rather than returning partial clusters.
 
 from __future__ import annotations
 
-import difflib
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logsieve.functions.common_text import may_reach, ratios
 from logsieve.session import cut_lineage
 
 
@@ -52,29 +52,13 @@ def clusters(assigned: DataFrame, text: str = "signature") -> DataFrame:
 LEADER_BLOCK = 256
 
 
-def _reaching_matcher(b: str) -> difflib.SequenceMatcher:
-    """A matcher indexed on ``b`` once, to test many leaders against it."""
-    m = difflib.SequenceMatcher(None)
-    m.set_seq2(b)
-    return m
-
-
-def _reaches(m: difflib.SequenceMatcher, a: str, lb: int, t: float) -> bool:
-    """ratio(a, b) >= t, with ``m`` indexed on b; cheap upper bounds first."""
-    la = len(a)
-    if la + lb == 0 or 2.0 * min(la, lb) / (la + lb) < t:
-        return False
-    m.set_seq1(a)
-    return m.quick_ratio() >= t and m.ratio() >= t
-
-
-def _first_leader(leaders: list[str], b: str, t: float):
-    """The first leader (in the given rank order) whose ratio to b reaches t."""
-    if b is None:
-        return None
-    m = _reaching_matcher(b)
-    lb = len(b)
-    return next((a for a in leaders if a != b and _reaches(m, a, lb, t)), None)
+def _first_leaders(leaders: list[str], texts: list[str | None], t: float) -> list[str | None]:
+    """For each text the first leader (in the given rank order) whose ratio to it reaches t."""
+    known = [b for b in texts if b is not None]
+    near = may_reach(leaders, known, t)
+    first = {b: next((a for a, ratio in zip(some, ratios(some, b)) if ratio >= t), None)
+             for j, b in enumerate(known) for some in [[leaders[i] for i in np.flatnonzero(near[:, j]) if leaders[i] != b]]}
+    return [first.get(b) for b in texts]
 
 
 def _resolve_block(t: float):
@@ -86,15 +70,19 @@ def _resolve_block(t: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["neg_n", "s"], kind="mergesort")
         items = list(pdf["s"])
-        lead: list[str] = []
-        parents: list = [None] * len(items)
-        for i, s in enumerate(items):
-            p = _first_leader(lead, s, t)
-            if p is None:
-                lead.append(s)
-            parents[i] = p
-        later = {s: lead[k + 1:] for k, s in enumerate(lead)}
-        lparents = [_first_leader(later[s], s, t) if p is None else None for s, p in zip(items, parents)]
+        near = may_reach(items, items, t)
+        lead: list[int] = []
+
+        def first(i: int, among: list[int]) -> str | None:
+            some = [items[k] for k in among if near[k, i]]
+            return next((a for a, ratio in zip(some, ratios(some, items[i])) if ratio >= t), None)
+
+        parents: list = []
+        for i in range(len(items)):
+            parents.append(first(i, lead))
+            if parents[i] is None:
+                lead.append(i)
+        lparents = [first(i, [k for k in lead if k > i]) if p is None else None for i, p in enumerate(parents)]
         return pd.DataFrame({"s": items, "neg_n": list(pdf["neg_n"]), "parent": parents,
                              "lparent": lparents, "leader": [p is None for p in parents]})
     return run
@@ -102,7 +90,7 @@ def _resolve_block(t: float):
 
 def _first_reaching(leaders_in_rank: list[str], t: float):
     def first(col: pd.Series) -> pd.Series:
-        return pd.Series([_first_leader(leaders_in_rank, b, t) for b in col], dtype="object")
+        return pd.Series(_first_leaders(leaders_in_rank, list(col), t), dtype="object")
     # Non-deterministic only to keep the optimizer from evaluating it twice.
     return F.pandas_udf(first, T.StringType()).asNondeterministic()
 

@@ -18,6 +18,7 @@ from logsieve.sources.lexicons import Lexicons
 
 DAY_MS = 86_400_000
 LONGEST_PHRASE = 5      # words
+LINES_PER_TASK = 50_000     # whose phrases a task holds at once
 
 
 def failing_builds(tasks: DataFrame) -> DataFrame:
@@ -97,22 +98,31 @@ def false_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return alarms_of_passing_builds(drop_ignored_lines(spark, folder), tables.build_tasks(spark, folder), lexicons(spark, folder).stop_words)
 
 
-def telling_phrases(lines: DataFrame, tasks: DataFrame, lex: Lexicons) -> DataFrame:
-    """Phrases of two to five words that a greater share of failing than of passing builds prints: phrase, failing, passing.
+def printed_phrases(builds: DataFrame) -> DataFrame:
+    """(task_id, failing, phrase): the phrases of two to five words in the lines of each build, each once.
 
-    A phrase that never stands without its neighbouring word is left to the longer one.
+    All lines of a build are in one task, so that only counts of phrases need to be shuffled.
     """
-    texts = _with_result(lines, tasks).select("task_id", "failing", F.lower("message").alias("text")).distinct()
+    texts = tables.spread(builds.select("task_id", "failing", F.lower("message").alias("text")), LINES_PER_TASK, "task_id").distinct()
     words = F.split("text", X._SPACE_RUN)
     phrases = F.flatten(F.transform(F.sequence(F.lit(2), F.lit(LONGEST_PHRASE)), lambda n: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1))), lambda i: F.slice("words", i, n))))
     plain = F.filter(phrases, lambda p: (F.size(p) > 1) & F.forall(p, lambda w: w.rlike("^[a-z]+\\z")))
     joined = F.array_distinct(F.transform(plain, lambda p: F.array_join(p, " ")))
     printed = texts.withColumn("words", words).select("task_id", "failing", F.explode_outer(joined).alias("phrase"))
-    logged = printed.groupBy("task_id", "failing").agg(F.lit(1)).groupBy().agg(
+    return printed.where("phrase IS NOT NULL").distinct()
+
+
+def telling_phrases(lines: DataFrame, tasks: DataFrame, lex: Lexicons) -> DataFrame:
+    """Phrases of two to five words that a greater share of failing than of passing builds prints: phrase, failing, passing.
+
+    A phrase that never stands without its neighbouring word is left to the longer one.
+    """
+    builds = _with_result(lines, tasks)
+    logged = builds.select("task_id", "failing").distinct().groupBy().agg(
         F.count_if("failing").alias("all_failing"), F.count_if(~F.col("failing")).alias("all_passing")).first()
     share = lambda n, total: F.col(n) / F.lit(float(max(total, 1)))
-    counts = (printed.where("phrase IS NOT NULL").distinct().groupBy("phrase")
+    counts = (printed_phrases(builds).groupBy("phrase")
               .agg(F.count_if("failing").alias("failing"), F.count_if(~F.col("failing")).alias("passing")))
     found = counts.where((F.col("failing") >= 2) & (share("failing", logged.all_failing) > share("passing", logged.all_passing))
                          & ~X.contains_any(F.col("phrase"), lex.phrases)).checkpoint()

@@ -169,3 +169,20 @@ def test_telling_phrases(spark):
     got = failures.telling_phrases(spark.createDataFrame(rows, "log_file string, line_no int, message string"), spark.createDataFrame(RESULTS, TASKS), Lexicons(phrases=("no such",)))
     # Builds 3 and 4 failed and have logs, 1 and 2 passed. "open the" stands in half of the passing logs.
     assert rows_of(got) == [("cannot open the file", 2, 0), ("is full", 2, 0), ("open the", 2, 1), ("such file", 2, 0)]
+
+
+def test_phrases_are_not_shuffled_before_they_are_counted(spark):
+    builds = spark.createDataFrame([(1, True, "Cannot open file"), (1, True, "cannot OPEN file"), (2, False, "x1")], "task_id long, failing boolean, message string")
+    found = failures.printed_phrases(builds)
+    assert sorted(r.phrase for r in found.collect()) == ["cannot open", "cannot open file", "open file"]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1
+
+
+def test_lines_are_dealt_to_tasks_before_repeats_are_sought(spark, tmp_path):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 2, "x"), ("b", 1, "y")]
+    spark.createDataFrame(rows, "log_file string, line_no int, message string").write.parquet(str(tmp_path / "log_lines.parquet"))
+    lines = tables.distinct_log_lines(spark, str(tmp_path))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")     # the plan begins with its last step
+    assert sorted(tuple(r) for r in lines.collect()) == sorted(set(rows))

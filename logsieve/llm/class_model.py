@@ -214,17 +214,19 @@ def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_wo
             # A slice ends with END, which also stands before its first word.
             at *= sides
             keys, n = tally(np.concatenate([at + np.roll(values, 1), at + every + np.roll(values, -1)]))
-            ends = np.searchsorted(keys, np.arange(len(found) + 1) * sides).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(of),
-                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(n * sides + keys % sides))], ["word", "class", "near"])
+            ends = np.searchsorted(keys, np.arange(len(found) + 1) * sides)
+            # As bytes, because Spark copies lists number by number.
+            near = pa.Array.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(ends * 8), pa.py_buffer(n * sides + keys % sides)])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(of), near.cast(pa.binary())], ["word", "class", "near"])
 
     def total(batches):
         for table in _grouped(batches):
-            word, near = table["word"].to_numpy(), table["near"].combine_chunks()
+            word, near = table["word"].to_numpy(), table["near"].cast(pa.large_binary()).combine_chunks()
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[:len(word)])
             at = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
-            n, side = np.divmod(near.flatten().to_numpy(), sides)
-            at = np.repeat(at, np.diff(near.offsets.to_numpy()))
+            ends = np.frombuffer(near.buffers()[1], np.int64)[near.offset:near.offset + len(near) + 1]
+            n, side = np.divmod(np.frombuffer(near.buffers()[2], np.int64, (ends[-1] - ends[0]) // 8, ends[0]), sides)
+            at = np.repeat(at, np.diff(ends) // 8)
             counts = np.bincount(at * sides + side, n, len(first) * sides).astype(np.int64)
             keys = np.flatnonzero(counts)
             ends = np.searchsorted(keys, np.arange(len(first) + 1) * sides).astype(np.int32)
@@ -240,9 +242,8 @@ def _sweep(docs: DataFrame, words: DataFrame, n_words: int, every: int, block_wo
             table = np.bincount(side[before] * every + of[before], n[before], every * every).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table)), pa.array(table[table > 0])], ["pair", "n"])
 
-    schema = "word long, class long, near array<long>"
-    found = _read_tokens(docs, words.withColumn("n", F.lit(0)), n_words, every, neighbours, schema, block_words)
-    near = stage(found.repartition("word").sortWithinPartitions("word").mapInArrow(total, schema), "word-neighbours")
+    found = _read_tokens(docs, words.withColumn("n", F.lit(0)), n_words, every, neighbours, "word long, class long, near binary", block_words)
+    near = stage(found.repartition("word").sortWithinPartitions("word").mapInArrow(total, "word long, class long, near array<long>"), "word-neighbours")
     after = _matrix(near.mapInArrow(class_pairs, "pair long, n long"), every)
     beside = np.stack([after.T, after], axis=1)     # by class: what stands before it, and after it
     share = beside.sum(axis=0) / max(after.sum(), 1)

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsieve.functions.common_text import may_reach, ratios
+from logsieve.functions.common_text import may_reach, pair_ratios
 from logsieve.session import cut_lineage
 
 
@@ -56,8 +56,18 @@ def _first_leaders(leaders: list[str], texts: list[str | None], t: float) -> lis
     """For each text the first leader (in the given rank order) whose ratio to it reaches t."""
     known = [b for b in texts if b is not None]
     near = may_reach(leaders, known, t)
-    first = {b: next((a for a, ratio in zip(some, ratios(some, b)) if ratio >= t), None)
-             for j, b in enumerate(known) for some in [[leaders[i] for i in np.flatnonzero(near[:, j]) if leaders[i] != b]]}
+    place = {a: i for i, a in enumerate(leaders)}
+    for j, b in enumerate(known):
+        if b in place:
+            near[place[b], j] = False
+    first: dict[str, str] = {}
+    # Each pass tests the next leader of every text that has none yet.
+    while len(j := np.flatnonzero(near.any(axis=0))):
+        i = near[:, j].argmax(axis=0)
+        reached = pair_ratios(leaders, known, i, j) >= t
+        first |= {known[y]: leaders[x] for x, y in zip(i[reached], j[reached])}
+        near[i, j] = False
+        near[:, j[reached]] = False
     return [first.get(b) for b in texts]
 
 
@@ -70,12 +80,13 @@ def _resolve_block(t: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["neg_n", "s"], kind="mergesort")
         items = list(pdf["s"])
-        near = may_reach(items, items, t)
+        reaches = may_reach(items, items, t)
+        near = np.nonzero(reaches)
+        reaches[near] = pair_ratios(items, items, *near) >= t
         lead: list[int] = []
 
         def first(i: int, among: list[int]) -> str | None:
-            some = [items[k] for k in among if near[k, i]]
-            return next((a for a, ratio in zip(some, ratios(some, items[i])) if ratio >= t), None)
+            return next((items[k] for k in among if reaches[k, i]), None)
 
         parents: list = []
         for i in range(len(items)):

@@ -3,6 +3,7 @@
 import difflib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from logsieve.functions import common_text
@@ -98,6 +99,14 @@ def test_bound_and_ratio_equal_plain_definitions():
         assert list(common_text.ratios(texts, b)) == [difflib.SequenceMatcher(None, a, b).ratio() for a in texts]
 
 
+def test_ratios_of_many_pairs_at_once_equal_difflib():
+    rnd = random.Random(5)
+    a, b = (["".join(rnd.choice("abé 😀") for _ in range(rnd.choice([0, 1, 7, 70, 199, 200, 260]))) for _ in range(30)] + ["x" * 300] for _ in range(2))
+    i, j = (at.ravel() for at in np.indices((len(a), len(b))))
+    want = [difflib.SequenceMatcher(None, a[x], b[y]).ratio() if a[x] or b[y] else 0.0 for x, y in zip(i, j)]
+    assert common_text.pair_ratios(a, b, i, j).tolist() == want
+
+
 def test_pairs_are_neither_joined_nor_broadcast(spark):
     df = spark.range(300).selectExpr("concat('error in step ', id) AS signature")
     plan = SIM.similar_pairs(df, tile=50)._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions import text as X
 from logsieve.functions.durations import clock_number, duration_ms
+from logsieve.sources import tables
 
 
 def one(spark, expr, value):
@@ -103,3 +104,8 @@ def test_durations(spark, text, ms, clock):
     assert one(spark, duration_ms, text) == ms
     got = one(spark, clock_number, text)
     assert (got is None and clock is None) or abs(got - clock) < 1e-9
+
+
+def test_rows_are_dealt_to_no_more_tasks_than_spark_writes_for_without_gathering_them(spark):
+    dealt = tables.spread(spark.range(1000), 2, "id")
+    assert dealt.rdd.getNumPartitions() == 200 and dealt.distinct().count() == 1000

@@ -11,6 +11,7 @@ from logsieve.operators import events as E
 from logsieve.plans import events, logs
 from logsieve.sources import tables
 from logsieve.sources.events import stream_raw_events
+from logsieve.streaming import shipping
 from logsieve.streaming.event_reader import EventReader
 
 LOG = "/data/ci/logs/1/2/3/ide_build.log"
@@ -69,6 +70,16 @@ def test_lines_are_shipped_once(spark, tmp_path):
     assert all(len(json.loads(r.value)["event_time"]) == 23 for r in spark.read.text(f"{dest}/events").collect())
 
 
+def test_short_files_share_entries_of_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shipping, "ENTRIES", 2)
+    folder, dest = str(tmp_path), str(tmp_path / "out")
+    add_lines(folder, "a", [(LOG.replace("/3/", f"/{i}/"), i % 3, f"line {i}") for i in range(1, 41)] * 2)
+    query = logs.ship_log_stream(spark, f"{folder}/log_lines.parquet", f"{dest}/events", f"{dest}/_checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert sorted(r.message for r in logs.read_shipped(spark, f"{dest}/events").collect()) == sorted(f"line {i}" for i in range(1, 41))
+
+
 def test_shipping_equals_the_rules_on_the_table(spark):
     folder = data_dir("sf0.001")
     want = logs.shipped_lines(tables.distinct_log_lines(spark, folder))

@@ -1,5 +1,8 @@
 """Edge cases of the text rules, evaluated as Spark expressions."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +80,19 @@ def test_tokens(spark):
     assert one(spark, lambda c: X.tokens(c, []), "   ") == []
 
 
+def test_tokens_equal_the_rules_applied_one_after_another(spark):
+    def plain(text):
+        text = re.sub(r"(?:n't|'s|'m|'d|'ll|'re|'ve)(?![a-z])", "", text.lower().replace("cannot", "can not"))
+        text = re.sub(r"""[()\[\]{}<>;@#$%&?!*"`]|--|\.{2,}|[:,](?![0-9])""", " ", text)
+        return [t for t in re.split(r"\s+", re.sub(r"[.'](?=\s|$)", " ", text)) if re.fullmatch("[a-z]+", t) and t != "the"]
+
+    rnd = random.Random(1)
+    parts = ["a", "B", "n't", "'", "'s", "'ll", ".", "..", "-", "--", ":", ",", "1", " ", " ", "(", ")", "\u00e9", "the", "cannot"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(9))) for _ in range(3000)]      # made up for the test
+    found = spark.createDataFrame([(t,) for t in texts], "m string").select("m", X.tokens(F.col("m"), ["the"]).alias("o")).collect()
+    assert [r for r in found if r.o != plain(r.m)] == []
+
+
 def test_features(spark):
     feats = one(spark, lambda c: X.features(c, [])[0], "0 error(s)")
     assert feats == ["error", "error(s)", "s"]

@@ -39,8 +39,7 @@ class PyFeatureRules:
         self.lead = _py(X._LEADING_SPACE)
         self.space = _py(X._SPACE_RUN)
         self.endings = _py(X._WORD_ENDINGS)
-        self.punct = _py(X._PUNCTUATION)
-        self.final_mark = _py(X._WORD_FINAL_MARK)
+        self.separators = _py(X._SEPARATORS)
         self.letters = _py(X._LETTERS_ONLY)
 
     def brief(self, s: str) -> str:
@@ -51,10 +50,7 @@ class PyFeatureRules:
 
     def tokens(self, s: str) -> list[str]:
         s = s.lower().replace("cannot", "can not")
-        s = self.endings.sub("", s)
-        s = self.punct.sub(" ", s)
-        s = self.final_mark.sub(" ", s)
-        return [t for t in self.space.split(s) if self.letters.match(t) and t not in self.stop]
+        return [t for t in self.separators.split(self.endings.sub("", s)) if self.letters.match(t) and t not in self.stop]
 
     def features(self, message: str) -> set[str]:
         t = self.brief(message.lower())

@@ -65,7 +65,7 @@ def set_id(shingles: np.ndarray) -> int:
     return int(gram_hashes(np.array([shingles.sum(dtype=np.uint64), len(shingles)], np.uint64), 2).view(np.int64)[0])
 
 
-def _map_sets(docs: DataFrame, work, schema: str, most: int = 1 << 23) -> DataFrame:
+def _map_sets(docs: DataFrame, work, schema: str, most: int = 1 << 21) -> DataFrame:
     """Runs ``work(batch, sets)`` over slices of the documents (_id, _text)."""
     names = [c.split()[0] for c in schema.split(", ")]
 
@@ -95,7 +95,7 @@ def _common_shingles(docs: DataFrame, most: int) -> np.ndarray:
         found, n = np.unique(_flat(list(_distinct(sets).values())), return_counts=True)
         return found[n > 1].view(np.int64), n[n > 1]
 
-    counts = stage(_map_sets(docs, repeated, "key long, n long", 1 << 24).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > SMALL_REGION), "shingle-counts")
+    counts = stage(_map_sets(docs, repeated, "key long, n long", 1 << 22).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > SMALL_REGION), "shingle-counts")
     return np.sort(most_frequent(counts, most)[2]["key"].to_numpy().view(np.uint64))
 
 
@@ -151,6 +151,7 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
         if not rows:
             return
         key, a, n, room = map(np.concatenate, zip(*rows))
+        rows.clear()
         order = np.lexsort((a, key))
         key, a, n, room = key[order], a[order], n[order], room[order]
         new = np.ones(len(key), bool)

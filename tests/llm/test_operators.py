@@ -50,6 +50,12 @@ def test_similar_texts_share_a_component(docs, texts):
     assert found == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_are_hashed_a_few_megabytes_at_a_time(spark):
+    docs = spark.range(6).selectExpr("id AS _id", "repeat('a b c d ', 125000) AS _text").coalesce(1)
+    at_once = ngram_join._map_sets(docs, lambda part, sets: ([len(sets)],), "n long").collect()
+    assert sum(r.n for r in at_once) == 6 and max(r.n for r in at_once) <= 2
+
+
 def test_passages_of_benchmark_items_are_found(spark, docs, texts):
     items = [(1, " ".join(texts[3].split()[:12])), (1, texts[0]), (None, texts[-1]), (7, None), (8, "?!")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

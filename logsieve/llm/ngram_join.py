@@ -18,13 +18,15 @@ nearer to it than to each other, so the first pivot is the document that shares
 its regions with the most others.
 
 The symmetric difference of two sets bounds their distance. Short parity
-sketches give a lower bound of it, which rules out nearly all far pairs, so only
-the sets of pairs that may link are moved and compared in full.
+sketches give a lower bound of it, which rules out nearly all far pairs of short
+texts. The bound never exceeds the bits of a sketch, so long texts that are still
+in question also have longer sketches, in proportion to their sets. Only the sets
+of pairs that may link after that are moved and compared in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -206,13 +208,31 @@ def _may_link(n, sketch, other_n, other_sketch, percent: int):
     return differ * (100 + percent) <= (n + other_n) * (100 - percent)
 
 
-def _links(pairs: DataFrame, docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough. ``pairs`` is a stored table, which is deleted.
+def _near_pairs(pairs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that the longer sketches of large sets do not prove to be too far apart either."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    large = (named.where(F.size("long_sketch") > 0).join(ids, "set", "left_semi")
+             .groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("long_sketch").alias("sketch")))
+    one, other = (large.select(F.col("set").alias(c), F.col("n").alias(f"n{c}"), F.col("sketch").alias(f"s{c}")) for c in ("a", "b"))
+    size = F.least(F.array_size("sa"), F.array_size("sb"))
+
+    def folded(sketch):  # a sketch of half the bits is the parity of both halves
+        halves = F.zip_with(F.slice(sketch, 1, size), F.slice(sketch, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.array_size(sketch) == 2 * size, halves).when(F.array_size(sketch) == size, F.col(sketch))
+
+    differ = F.aggregate(F.zip_with(folded("sa"), folded("sb"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0).cast("long"), lambda total, n: total + n)
+    far = differ * (100 + percent) > (F.col("na") + F.col("nb")) * (100 - percent)
+    return pairs.join(one, "a", "left").join(other, "b", "left").where(~F.coalesce(far, F.lit(False))).select("a", "b")
+
+
+def _links(tests: DataFrame, docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough. ``tests`` is a stored table of pairs, which is deleted.
 
     Only the texts of these pairs are read again. They are picked out where Spark
     reads them, by a bitmap of fixed size, so no text is shuffled; the few others
     that it lets through match no pair.
     """
+    pairs = stage(_near_pairs(tests, named, percent), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     hashes = named.join(ids, "set", "left_semi").groupBy("set").agg(F.min("_id").alias("holder")).select(F.xxhash64("holder").alias("h"))
     marks = hashes.groupBy(F.shiftrightunsigned("h", 64 - BITMAP).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(h & 63)))").alias("bits")).toArrow()
@@ -232,7 +252,7 @@ def _links(pairs: DataFrame, docs: DataFrame, named: DataFrame, percent: int) ->
     others = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")).join(pairs.select("b"), "b", "left_semi")
     links = stage(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a").join(others, "b")
                   .where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b"), "links")
-    for table in (pairs, sets):
+    for table in (tests, pairs, sets):
         discard(table)
     return links
 
@@ -278,8 +298,9 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pe
     """
     docs = docs.select(F.col(id_col).alias("_id"), F.col(text).cast("string").alias("_text"))
     kind = dict(docs.dtypes)["_id"]
-    named = stage(_map_sets(docs, lambda part, sets: (part.column("_id"), [set_id(s) for s in sets], [len(s) for s in sets], _sketches(sets)),
-                            f"_id {kind}, set long, n_shingles long, sketch array<long>"), "shingle-sets")
+    named = stage(_map_sets(docs, lambda part, sets: (part.column("_id"), [set_id(s) for s in sets], [len(s) for s in sets],
+                                                      _sketches(sets, [SKETCH] * len(sets)), _sketches(sets, map(_long_sketch, sets))),
+                            f"_id {kind}, set long, n_shingles long, sketch array<long>, long_sketch array<long>"), "shingle-sets")
     found = stage(_regions(docs, _common_shingles(docs, common), percent), "regions")
     sketches = named.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     one, other = (sketches.select(F.col("set").alias(c), F.struct("n", "sketch").alias(f"of_{c}")) for c in ("a", "b"))
@@ -313,11 +334,17 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pe
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("_id")).alias("component_id")))
 
 
-def _sketches(sets: list[np.ndarray]) -> pa.Array:
-    """For each set, the parity of its shingles in each of SKETCH classes, as 64-bit words."""
-    bits = [np.packbits(np.bincount((s % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2 == 1) for s in sets]
-    words = np.concatenate(bits).view(np.int64) if bits else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH // 64)), pa.array(words))
+def _long_sketch(shingles: np.ndarray) -> int:
+    """Bits of a set's longer sketch: a power of two that is no less than its size, or 0 where the short sketch has as many."""
+    return 1 << (len(shingles) - 1).bit_length() if len(shingles) > SKETCH else 0
+
+
+def _sketches(sets: list[np.ndarray], sizes: Iterable[int]) -> pa.Array:
+    """For each set, the parity of its shingles in each of so many classes, as 64-bit words."""
+    words = [np.packbits(np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2 == 1).view(np.int64) if bits else np.zeros(0, np.int64)
+             for s, bits in zip(sets, sizes)]
+    ends = np.cumsum([0, *map(len, words)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *words])))
 
 
 def _set_columns(sets: list[np.ndarray]) -> tuple[list[int], pa.Array]:

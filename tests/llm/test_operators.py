@@ -56,6 +56,27 @@ def test_texts_are_hashed_a_few_megabytes_at_a_time(spark):
     assert sum(r.n for r in at_once) == 6 and max(r.n for r in at_once) <= 2
 
 
+def test_sets_of_long_unrelated_texts_are_not_compared_in_full(spark, monkeypatch):
+    rnd = random.Random(8)
+    long = [[f"{i}-{rnd.random()}" for _ in range(rnd.choice([3000, 4000, 4200]))] for i in range(6)]
+    passage = [f"w{i}" for i in range(1500)]    # all of them hold it
+    out = [" ".join(passage + t) for t in long]
+    out.append(out[0] + " and a new end")
+    stored, stage = {}, ngram_join.stage
+
+    def counted(df, name):
+        table = stage(df, name)
+        stored[name] = stored.get(name, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(ngram_join, "stage", counted)
+    found = ngram_join.join_similar(spark.createDataFrame(list(enumerate(out)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 6 for i in range(7)}
+    assert stored["sets"] == 2
+    part = spark.createDataFrame([(1, " ".join(long[0][:1100])), (2, " ".join(long[0]))], "doc_id long, text string")
+    assert {r.component_id for r in ngram_join.join_similar(part, percent=20).collect()} == {1}   # sketches of very unequal sizes
+
+
 def test_passages_of_benchmark_items_are_found(spark, docs, texts):
     items = [(1, " ".join(texts[3].split()[:12])), (1, texts[0]), (None, texts[-1]), (7, None), (8, "?!")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

Test only the ends of a payload for braces

Symptom: dedupe_in_windows and all jobs that parse shipped events spend most of the parsing time on one regular expression.
Evidence: In dedupe_in_windows over 881,748 payloads, the stage that parses them was the slowest one, with 24 s of JVM CPU time. The pattern ran over the whole text of each payload, to see whether it begins and ends with a brace.
Fix: Two short patterns look at the start and at the end of the payload. The same payloads are accepted; a test covers odd white space, missing braces and NULL.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1800 -> 1383 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.46 GB, longest task 65 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 16308 -> 10450 s, shuffle 13.68 -> 13.69 GB, spill 0.31 -> 0.05 GB, read 43.88 -> 43.88 GB, longest task 489 -> 298 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1871 -> 1438 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.46 GB, longest task 65 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -31,7 +31,9 @@ KEY_ERROR_COLUMNS = ["task_id", "task_hash", "log_type", "rate", "message", "sho
 _PAYLOAD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in
                                 ["task_id", "task_hash", "log_type", "message", "level", "event_time"]])
 _INTEGER = r"^-?[0-9]+\z"
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# Each end of a payload is tested by itself: one pattern over the whole text costs more than reading the JSON.
+_OBJECT_START = r"^\s*\{"
+_OBJECT_END = r"\}\s*$"
 
 
 def whole_number(text: Column) -> Column:
@@ -50,7 +52,8 @@ def parsed_payloads(raw: DataFrame) -> DataFrame:
     objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     parsed = raw.select("seq", "payload", objects.alias("_o")).select(
         "seq", "payload", F.when(F.size("_o") == 1, F.get("_o", F.lit(0))).alias("j"))
-    ok = F.col("j").isNotNull() & F.coalesce(F.col("payload").rlike(_OBJECT_TEXT), F.lit(False))
+    braced = F.col("payload").rlike(_OBJECT_START) & F.col("payload").rlike(_OBJECT_END)
+    ok = F.col("j").isNotNull() & F.coalesce(braced, F.lit(False))
     return parsed.select(
         "seq", "payload", ok.alias("ok"),
         whole_number(F.col("j.task_id")).alias("task_id"),

@@ -34,6 +34,18 @@ def test_parse_payloads(spark):
     assert sorted(r.seq for r in bad.collect()) == [3, 4]
 
 
+def test_payloads_are_objects_by_their_ends(spark):
+    # Made-up payloads: odd white space and line ends, missing braces, text beside the object, NULL and empty ones.
+    good = ["{}", ' \t\n{"message": "a"}\r\n ', '{"message": "}{\\n"}', '{"host": {"name": "a"}}', '{"message": "a"}\n\n']
+    bad = [None, "", " ", "{", "}", "}{", '"{}"', "[{}]", "{} x", "x {}", "{}, {}", '{"message": "a"', "{}\u2028", "\u00a0{}", "null"]
+    rows = list(enumerate(good + bad))
+    parsed = E.parsed_payloads(spark.createDataFrame(rows, "seq long, payload string"))
+    assert {r.seq for r in parsed.collect() if r.ok} == set(range(len(good)))
+    # No pattern runs over the whole text.
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE(payload" in plan and r"[\s\S]*" not in plan
+
+
 def sequential_model(ev: pd.DataFrame, delay=1000, window=10_000):
     """Row-by-row reference: late flags and window groups of the kept rows."""
     ev = ev[ev.t_ms.notna()].sort_values("seq")

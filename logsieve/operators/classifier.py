Score texts by both classifiers in one pass when comparing them

Symptom: compare_classifiers shuffles far more data than it reads, and finds the features of every message twice.
Evidence: Over 0.05 GB it wrote 837 MB and read 913 MB in shuffles. Each classifier had its own pass over all messages (37 and 34 s of JVM CPU time), and all log lines were shuffled once to drop repeats and again to meet the changed messages.
Fix: The scoring function takes several classifiers by name, finds the features of a text once and sums the weights of each. Lines are joined with the changed messages first, so that only their repeats are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2005 -> 1033 s, shuffle 8.63 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.90 GB, longest task 55 -> 37 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 7643 -> 4315 s, shuffle 50.42 -> 25.10 GB, spill 4.65 -> 0.00 GB, read 7.57 -> 5.39 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 872 -> 470 MB; with hot keys, at 1 GB of input CPU 1829 -> 1268 s, shuffle 8.63 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.90 GB, longest task 43 -> 51 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -17,6 +17,7 @@ sparse sum: prob = sigmoid(bias + sum of weight over the line's known features).
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -162,36 +163,52 @@ def _text_key(text: Column) -> Column:
     return F.md5(text.cast("binary"))
 
 
-def score_texts(texts: DataFrame, model: DataFrame, lex: Lexicons, text_col: str = "message") -> DataFrame:
-    """(text_key, sum): the summed weights of the features of each distinct text that has visible characters.
+def _weights(models: dict[str, DataFrame]) -> DataFrame:
+    """(feature, and one column of weights per model); a feature that a model does not know has no weight there."""
+    if len(models) == 1:
+        return next(iter(models.values())).select("feature", F.col("weight").alias(next(iter(models))))
+    # Grouped, not joined: Spark overrates the size of a join, and would then shuffle all features of the texts to meet it.
+    rows = [m.select("feature", *[(F.col("weight") if name == own else F.lit(None).cast("double")).alias(name) for name in models])
+            for own, m in models.items()]
+    return reduce(DataFrame.unionByName, rows).groupBy("feature").agg(*[F.max(name).alias(name) for name in models])
 
-    Repeated log lines are featurised once. The sum is a partial aggregation
-    right after the join with the weights.
+
+def score_texts(texts: DataFrame, models: dict[str, DataFrame], lex: Lexicons, text_col: str = "message") -> DataFrame:
+    """(text_key, sum_<name> per model): the summed weights of the features of each distinct text that has visible characters.
+
+    Repeated log lines are featurised once, for all models. The sums are a partial
+    aggregation right after the join with the weights.
     """
     distinct = texts.select(text_col).where(~X.is_blank(F.col(text_col))).distinct()
     # A plain explode would make Spark test for features before it removes repeats, and so find them twice.
     keyed = (X.with_features(distinct, text_col, lex.stop_words, "_f")
              .select(_text_key(F.col(text_col)).alias("text_key"), F.explode_outer("_f").alias("feature")))
-    return (keyed.join(model.select("feature", "weight"), "feature").groupBy("text_key").agg(F.sum("weight").alias("sum")))
+    return (keyed.join(_weights(models), "feature").groupBy("text_key")
+            .agg(*[F.sum(name).alias(f"sum_{name}") for name in models]))
 
 
-def score(df: DataFrame, model: DataFrame, lex: Lexicons, text_col: str = "message",
+def score(df: DataFrame, model: DataFrame | dict[str, DataFrame], lex: Lexicons, text_col: str = "message",
           texts: DataFrame | None = None) -> DataFrame:
     """Adds prob and rate to every row of ``df`` by its text. A NULL text scores 0.
 
+    ``model`` may also hold several models by name. Each then adds its
+    probability as a column of that name, and there is no rate.
+
     ``texts`` may name a cheaper source holding the same texts (for example
     the raw table before deduplication of rows); by default the texts of
     ``df`` are scored. Texts without known features have the score of the bias
     alone. Blank texts, often the most frequent ones, match nothing and are
     spread over all tasks.
     """
-    bias = model_bias(model)
-    sums = score_texts(df if texts is None else texts, model, lex, text_col)
+    models = model if isinstance(model, dict) else {"prob": model}
+    biases = {name: model_bias(m) for name, m in models.items()}
+    sums = score_texts(df if texts is None else texts, models, lex, text_col)
     text = F.col(text_col)
     key = F.when(X.is_blank(text), F.hex(F.xxhash64(*df.columns))).otherwise(_text_key(text))
-    prob = F.when(text.isNull(), 0.0).otherwise(1.0 / (1.0 + F.exp(-(F.lit(bias) + F.coalesce("sum", F.lit(0.0))))))
-    return (df.withColumn("text_key", key).join(sums, "text_key", "left").withColumn("prob", prob)
-            .withColumn("rate", F.col("prob").cast("float")).drop("text_key", "sum"))
+    probs = {name: F.when(text.isNull(), 0.0).otherwise(1.0 / (1.0 + F.exp(-(F.lit(bias) + F.coalesce(f"sum_{name}", F.lit(0.0))))))
+             for name, bias in biases.items()}
+    scored = df.withColumn("text_key", key).join(sums, "text_key", "left").withColumns(probs).drop(*sums.columns)
+    return scored if isinstance(model, dict) else scored.withColumn("rate", F.col("prob").cast("float"))
 
 
 def informative_features(model: DataFrame, n_true: int, n_false: int, k: int = 150) -> DataFrame:

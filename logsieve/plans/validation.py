@@ -80,11 +80,11 @@ def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_verdicts(lines: DataFrame, now: DataFrame, new: DataFrame, lex: Lexicons) -> DataFrame:
     """Messages that only one of two classifiers takes for errors, with both probabilities, their lines and their logs."""
-    scored = lines.select("message").where(~X.is_blank(F.col("message"))).distinct()
-    for model, prob in ((now, "prob_now"), (new, "prob_new")):
-        scored = nb.score(scored, model, lex).withColumnRenamed("prob", prob).drop("rate")
+    texts = lines.select("message").where(~X.is_blank(F.col("message"))).distinct()
+    scored = nb.score(texts, {"prob_now": now, "prob_new": new}, lex)
     changed = scored.where((F.col("prob_now") >= FINDING_THRESHOLD) != (F.col("prob_new") >= FINDING_THRESHOLD))
-    return (lines.select("log_file", "line_no", "message").distinct().join(changed, "message").groupBy("message", "prob_now", "prob_new")
+    # Repeats are sought among the lines of changed messages only.
+    return (lines.select("log_file", "line_no", "message").join(changed, "message").distinct().groupBy("message", "prob_now", "prob_new")
             .agg(F.count("*").alias("lines"), F.countDistinct("log_file").alias("logs")))
 
 

@@ -152,6 +152,20 @@ def test_changed_verdicts(spark, tmp_path):
         ("Failed", 1, 1, True, False), ("failed", 2, 1, True, False), ("link failed", 1, 1, True, False)]
 
 
+def test_several_models_score_texts_in_one_pass(spark, tmp_path):
+    schema = "source_file string, message string, label boolean"
+    train = lambda name, a, b: nb.train_and_save(spark.createDataFrame([("error/a.txt", a, True)] * 3 + [("pass/b.txt", b, False)] * 4, schema), Lexicons(), str(tmp_path / name))
+    models = {"one": train("one", "link failed", "build ok"), "two": train("two", "disk full", "build failed")}
+    texts = spark.createDataFrame([("link failed",), ("link failed",), ("Disk failed",), ("unknown",), (" ",), ("",), (None,)], "message string")
+    both = nb.score(texts, models, Lexicons())
+    assert both.columns == ["message", "one", "two"]
+    for name, model in models.items():
+        assert rows_of(both.select("message", name)) == rows_of(nb.score(texts, model, Lexicons()).select("message", "prob"))
+    lines = texts.withColumns({"log_file": F.lit("a"), "line_no": F.lit(1)})
+    plan = validation.changed_verdicts(lines, *models.values(), Lexicons())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1     # features are found once, for both models
+
+
 RESULTS = [task(1, "Pass", 0), task(2, "Pass", 0), task(3, "Fail", 0), task(4, "Fail", 0), task(4, "Pass", 0), task(5, None, 0), task(6, "Fail", 0)]
 
 

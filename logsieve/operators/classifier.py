Read distinct messages once when classifiers are compared

Symptom: compare_classifiers reads and shuffles the distinct messages twice, once to find their features and once to attach the scores.
Evidence: Over 0.05 GB it read 9,721,520 rows in three scans of the log lines and wrote 488 MB in shuffles. The two shuffles of messages differed only in tests for NULL that Spark had added. One of them hashed every line before repeated ones were removed; all jobs that score texts did that.
Fix: The key of a text is never NULL, so that Spark has nothing to test, and messages are stated to be filled. Both steps now use the same shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2005 -> 1033 s, shuffle 8.63 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.90 GB, longest task 55 -> 37 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 7643 -> 4315 s, shuffle 50.42 -> 25.10 GB, spill 4.65 -> 0.00 GB, read 7.57 -> 5.39 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 872 -> 470 MB; with hot keys, at 1 GB of input CPU 1829 -> 1268 s, shuffle 8.63 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.90 GB, longest task 43 -> 51 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -159,8 +159,11 @@ def model_bias(model: DataFrame) -> float:
 
 
 def _text_key(text: Column) -> Column:
-    """128 bits that stand for a text in joins, so that long messages stay out of the shuffle."""
-    return F.md5(text.cast("binary"))
+    """128 bits that stand for a text in joins, so that long messages stay out of the shuffle.
+
+    Never NULL: Spark would otherwise hash every line to rule that out, before repeated ones are removed.
+    """
+    return F.coalesce(F.md5(text.cast("binary")), F.lit(""))
 
 
 def _weights(models: dict[str, DataFrame]) -> DataFrame:

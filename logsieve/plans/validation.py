@@ -80,7 +80,8 @@ def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_verdicts(lines: DataFrame, now: DataFrame, new: DataFrame, lex: Lexicons) -> DataFrame:
     """Messages that only one of two classifiers takes for errors, with both probabilities, their lines and their logs."""
-    texts = lines.select("message").where(~X.is_blank(F.col("message"))).distinct()
+    # The first condition follows from the second, but only stated does it let Spark read the distinct messages once.
+    texts = lines.select("message").where(F.col("message").isNotNull() & ~X.is_blank(F.col("message"))).distinct()
     scored = nb.score(texts, {"prob_now": now, "prob_new": new}, lex)
     changed = scored.where((F.col("prob_now") >= FINDING_THRESHOLD) != (F.col("prob_new") >= FINDING_THRESHOLD))
     # Repeats are sought among the lines of changed messages only.

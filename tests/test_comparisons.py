@@ -162,8 +162,10 @@ def test_several_models_score_texts_in_one_pass(spark, tmp_path):
     for name, model in models.items():
         assert rows_of(both.select("message", name)) == rows_of(nb.score(texts, model, Lexicons()).select("message", "prob"))
     lines = texts.withColumns({"log_file": F.lit("a"), "line_no": F.lit(1)})
-    plan = validation.changed_verdicts(lines, *models.values(), Lexicons())._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Generate explode") == 1     # features are found once, for both models
+    changed = validation.changed_verdicts(lines, *models.values(), Lexicons())
+    assert changed._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1     # features are found once, for both models
+    changed.collect()
+    assert "ReusedExchange" in changed._jdf.queryExecution().executedPlan().toString()     # and so are the distinct messages
 
 
 RESULTS = [task(1, "Pass", 0), task(2, "Pass", 0), task(3, "Fail", 0), task(4, "Fail", 0), task(4, "Pass", 0), task(5, None, 0), task(6, "Fail", 0)]
